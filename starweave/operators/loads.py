@@ -70,10 +70,13 @@ def write_parquet(df: DataFrame, path: str) -> None:
 def write_partitioned(df: DataFrame, path: str, columns: Sequence[str]) -> None:
     """Replace a Parquet table laid out in ``col=value`` folders.
 
-    Rows are first shuffled by the partition columns so each folder gets
-    few, large files instead of one file per task.
+    Rows are first shuffled by the partition columns so each folder gets one
+    file instead of one per task.  The shuffle uses the configured partition
+    count explicitly, so adaptive coalescing cannot fold a write of many
+    folders into a single task.
     """
-    (df.repartition(*columns).write.mode("overwrite")
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (df.repartition(n, *columns).write.mode("overwrite")
      .partitionBy(*columns).parquet(path))
 
 
