@@ -70,7 +70,7 @@ def sas_days_to_date(days: ColumnOrName) -> Column:
 
 def parse_iso_date(text: ColumnOrName) -> Column:
     """Date of ``YYYY-MM-DD`` text; malformed or NULL text gives NULL."""
-    return F.try_to_date(_col(text), F.lit("yyyy-MM-dd"))
+    return F.try_to_date(_col(text), "yyyy-MM-dd")
 
 
 def truncate_to_int(x: ColumnOrName) -> Column:

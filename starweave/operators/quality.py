@@ -88,8 +88,10 @@ def check_scalar(spark: SparkSession, rules: Sequence[ScalarRule]) -> DataFrame:
 
 def raise_on_failure(report: DataFrame, what: str = "data quality") -> DataFrame:
     """Raise :class:`DataQualityError` if any report row did not pass; else return it."""
-    failed = [r["check"] if "check" in r else str(r)
-              for r in report.where(~F.col("passed")).limit(50).collect()]
+    failed = []
+    for r in report.where(~F.col("passed")).limit(50).collect():
+        d = r.asDict()
+        failed.append(d.get("check") or d.get("reference") or d)
     if failed:
         raise DataQualityError(f"{what} checks failed: {failed}")
     return report
