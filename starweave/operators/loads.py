@@ -54,7 +54,7 @@ def write_csv_quoted(df: DataFrame, path: str) -> None:
      .csv(path))
 
 
-def read_csv_quoted(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_csv_quoted(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read back what :func:`write_csv_quoted` wrote, with the given schema."""
     return (spark.read.schema(schema).option("header", True)
             .option("quote", '"').option("escape", '"').option("multiLine", True)

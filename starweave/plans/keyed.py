@@ -14,7 +14,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from starweave import session as sw_session
 from starweave.operators import loads
@@ -25,10 +24,9 @@ from starweave.sources.tables import read_table
 
 EXTRACT_COLUMNS = ("artist", "firstName", "gender", "itemInSession", "lastName", "length",
                    "level", "location", "sessionId", "song", "userId")
-EXTRACT_SCHEMA = StructType.fromDDL(
-    "artist string, firstName string, gender string, itemInSession int, lastName string, "
-    "length double, level string, location string, sessionId bigint, song string, "
-    "userId string")
+EXTRACT_SCHEMA = ("artist string, firstName string, gender string, itemInSession int, "
+                  "lastName string, length double, level string, location string, "
+                  "sessionId bigint, song string, userId string")
 
 SESSIONS = TableSpec("sessions", "session_id bigint, item_in_session int, artist string, "
                      "song_title string, song_length float",
@@ -248,12 +246,14 @@ def run_keyed_load(spark: SparkSession, csv_root: str, database: str,
     A rerun replaces the tables with the same rows."""
     sw_session.configure(spark)
     raw = scan_csv_dir(spark, csv_root)
-    extract = keyed_play_extract(raw.select(
-        "artist", "firstName", "gender", F.col("itemInSession").try_cast("int").alias("itemInSession"),
-        "lastName", F.col("length").try_cast("double").alias("length"), "level", "location",
+    typed = raw.select(
+        "artist", "firstName", "gender",
+        F.col("itemInSession").try_cast("int").alias("itemInSession"), "lastName",
+        F.col("length").try_cast("double").alias("length"), "level", "location",
         F.col("sessionId").try_cast("bigint").alias("sessionId"), "song", "userId",
-        F.col("ts").try_cast("bigint").alias("ts")))
-    loads.write_csv_quoted(extract.select(*EXTRACT_COLUMNS), f"{location}/play_extract")
+        F.col("ts").try_cast("bigint").alias("ts"))
+    plays = _plays_with_ts(typed)
+    loads.write_csv_quoted(plays.select(*EXTRACT_COLUMNS), f"{location}/play_extract")
 
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
     specs = {"sessions": SESSIONS, "user_sessions": USER_SESSIONS,
@@ -268,7 +268,7 @@ def run_keyed_load(spark: SparkSession, csv_root: str, database: str,
                    .sortWithinPartitions(*partition, *clustering))
         loads.load_table(ordered, f"`{database}`.`{name}`", specs[name], "delete-load")
 
-    loads.load_fanout(extract, {name: BUILDERS[name] for name in specs}, write)
+    loads.load_fanout(plays, {name: BUILDERS[name] for name in specs}, write)
     return loads.materialize(spark, {n: spark.table(f"`{database}`.`{n}`") for n in specs})
 
 

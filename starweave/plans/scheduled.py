@@ -24,7 +24,7 @@ from starweave.operators import loads
 from starweave.operators.loads import TableSpec
 from starweave.operators.quality import ScalarRule, check_scalar, raise_on_failure
 from starweave.plans.music import EVENT_KEYS, SONG_KEYS, plays
-from starweave.sources.files import scan_json_by_name, scan_run_dates
+from starweave.sources.files import scan_json_by_paths, scan_run_dates
 from starweave.sources.tables import read_table
 
 # ------------------------------------------------------------------ table specs
@@ -261,6 +261,71 @@ def run_check_declared_constraints(spark: SparkSession, root: str) -> DataFrame:
     return constraint_report(tables)
 
 
+# ------------------------------------------------------------------ staging from files
+
+# JSON paths of the staging columns, in staging-table order (path i feeds column i).
+EVENT_JSON_PATHS = tuple(f"$.{k}" for k in EVENT_KEYS)
+
+
+def _staging_table(spark: SparkSession, database: str, location: str, spec: TableSpec) -> str:
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`{spec.name}` ({spec.ddl}) USING parquet")
+    return f"`{database}`.`{spec.name}`"
+
+
+def run_stage_events_files(spark: SparkSession, log_root: str, database: str, location: str,
+                           run_dates: Sequence[dt.date | str] | None = None) -> DataFrame:
+    """Stage the event JSON by key name into ``staging_events``, replacing it.
+
+    With ``run_dates`` only those days' files are read; the files are
+    resolved before the table is touched, so a missing day leaves the old
+    contents in place.
+    """
+    sw_session.configure(spark)
+    events = read_staged_events(spark, log_root, run_dates)
+    table = _staging_table(spark, database, location, STAGING_EVENTS)
+    loads.stage_table(events, table, STAGING_EVENTS)
+    return spark.table(table)
+
+
+def run_stage_events_by_paths(spark: SparkSession, log_root: str, database: str,
+                              location: str, json_paths: Sequence[str] = EVENT_JSON_PATHS
+                              ) -> DataFrame:
+    """Stage the event JSON through a path list: path *i* feeds staging column *i*."""
+    sw_session.configure(spark)
+    names = [k for k in EVENT_KEYS]
+    text = scan_json_by_paths(spark, f"{log_root.rstrip('/')}/*/*/*.json", json_paths, names)
+    table = _staging_table(spark, database, location, STAGING_EVENTS)
+    loads.stage_table(stage_events(text), table, STAGING_EVENTS, by="position")
+    return spark.table(table)
+
+
+def run_stage_songs_files(spark: SparkSession, song_root: str, database: str,
+                          location: str) -> DataFrame:
+    """Stage the song JSON into ``staging_songs`` (whole-number duration and
+    coordinates), replacing it."""
+    sw_session.configure(spark)
+    songs = read_staged_songs(spark, song_root)
+    table = _staging_table(spark, database, location, STAGING_SONGS)
+    loads.stage_table(songs, table, STAGING_SONGS)
+    return spark.table(table)
+
+
+def run_append_fact_rerun(spark: SparkSession, root: str) -> DataFrame:
+    """Load the fact twice into an empty table without clearing it; each run
+    appends, so every fact row appears twice."""
+    events, songs = _staged(spark, root)
+    location = sw_session.scratch_path(spark, "scheduled-db")
+    database = location.rsplit("/", 1)[-1].replace("-", "_")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
+    table = f"`{database}`.`songplays`"
+    spark.sql(f"CREATE TABLE {table} ({SONGPLAYS.ddl}) USING parquet")
+    fact = scheduled_songplays(events, songs)
+    loads.load_fact(fact, table, SONGPLAYS)
+    loads.load_fact(fact, table, SONGPLAYS)
+    return spark.table(table)
+
+
 # ------------------------------------------------------------------ the scheduled job
 
 def read_staged_events(spark: SparkSession, log_prefix: str,

@@ -1,0 +1,66 @@
+"""Parallel reading of SAS datasets (for example one arrival file per month).
+
+Spark has no SAS reader, so the files themselves are the unit of work: the
+file list is a DataFrame, each task decodes its files in chunks with pandas and
+hands Arrow batches back to Spark.  Memory per task is bounded by the chunk
+size, not by the file size, and many files read in parallel.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator, Sequence
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType, _parse_datatype_string
+
+Reader = Callable[[str, int], Iterator[pd.DataFrame]]
+
+
+def read_sas_chunks(path: str, chunksize: int, encoding: str = "latin-1") -> Iterator[pd.DataFrame]:
+    """Decode one ``.sas7bdat`` file in chunks of ``chunksize`` rows."""
+    local = path[len("file:"):] if path.startswith("file:") else path
+    with pd.read_sas(local, format="sas7bdat", chunksize=chunksize, encoding=encoding) as it:
+        yield from it
+
+
+def list_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """File paths under folders or globs, listed by Spark (file contents are not read)."""
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    return spark.read.format("binaryFile").load(paths).select("path")
+
+
+def _conform(chunk: pd.DataFrame, schema: StructType) -> pd.DataFrame:
+    out = {}
+    for field in schema.fields:
+        col = chunk[field.name] if field.name in chunk.columns else pd.Series(
+            [None] * len(chunk), dtype="object")
+        if field.dataType.typeName() == "string":
+            col = col.map(lambda v: v.decode("utf-8", "replace") if isinstance(v, bytes) else v)
+            col = col.astype("object").where(col.notna(), None)
+        else:
+            col = pd.to_numeric(col, errors="coerce")
+        out[field.name] = col
+    return pd.DataFrame(out)
+
+
+def scan_sas(spark: SparkSession, paths: str | Sequence[str], schema: StructType | str,
+             reader: Reader | None = None, chunksize: int = 100_000) -> DataFrame:
+    """Read SAS datasets into rows of ``schema``, one task per file.
+
+    ``reader(path, chunksize)`` yields pandas chunks; the default decodes
+    ``.sas7bdat`` files.  Columns absent from a file come back NULL, numbers
+    are coerced to the schema's numeric types and byte strings are decoded.
+    """
+    schema = _parse_datatype_string(schema) if isinstance(schema, str) else schema
+    files = list_files(spark, paths)
+    files = files.repartition(max(1, int(spark.conf.get("spark.sql.shuffle.partitions"))), "path")
+    read = reader or read_sas_chunks
+
+    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for path in batch["path"]:
+                for chunk in read(path, chunksize):
+                    yield _conform(chunk, schema)
+
+    return files.mapInPandas(decode, schema)
