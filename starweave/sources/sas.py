@@ -12,16 +12,24 @@ from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType, _parse_datatype_string
+from pyspark.sql.types import StructType
 
 Reader = Callable[[str, int], Iterator[pd.DataFrame]]
 
 
-def read_sas_chunks(path: str, chunksize: int, encoding: str = "latin-1") -> Iterator[pd.DataFrame]:
-    """Decode one ``.sas7bdat`` file in chunks of ``chunksize`` rows."""
-    local = path[len("file:"):] if path.startswith("file:") else path
-    with pd.read_sas(local, format="sas7bdat", chunksize=chunksize, encoding=encoding) as it:
-        yield from it
+def sas_reader(encoding: str = "latin-1") -> Reader:
+    """A reader decoding ``.sas7bdat`` files in chunks.
+
+    Built as a closure so that tasks receive it by value and need nothing
+    from this package installed on the executors.
+    """
+    def read(path: str, chunksize: int) -> Iterator[pd.DataFrame]:
+        import pandas
+        local = path[len("file:"):] if path.startswith("file:") else path
+        with pandas.read_sas(local, format="sas7bdat", chunksize=chunksize,
+                             encoding=encoding) as it:
+            yield from it
+    return read
 
 
 def list_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
@@ -30,20 +38,6 @@ def list_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     return spark.read.format("binaryFile").load(paths).select("path")
 
 
-def _conform(chunk: pd.DataFrame, schema: StructType) -> pd.DataFrame:
-    out = {}
-    for field in schema.fields:
-        col = chunk[field.name] if field.name in chunk.columns else pd.Series(
-            [None] * len(chunk), dtype="object")
-        if field.dataType.typeName() == "string":
-            col = col.map(lambda v: v.decode("utf-8", "replace") if isinstance(v, bytes) else v)
-            col = col.astype("object").where(col.notna(), None)
-        else:
-            col = pd.to_numeric(col, errors="coerce")
-        out[field.name] = col
-    return pd.DataFrame(out)
-
-
 def scan_sas(spark: SparkSession, paths: str | Sequence[str], schema: StructType | str,
              reader: Reader | None = None, chunksize: int = 100_000) -> DataFrame:
     """Read SAS datasets into rows of ``schema``, one task per file.
@@ -52,15 +46,31 @@ def scan_sas(spark: SparkSession, paths: str | Sequence[str], schema: StructType
     ``.sas7bdat`` files.  Columns absent from a file come back NULL, numbers
     are coerced to the schema's numeric types and byte strings are decoded.
     """
-    schema = _parse_datatype_string(schema) if isinstance(schema, str) else schema
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     files = list_files(spark, paths)
     files = files.repartition(max(1, int(spark.conf.get("spark.sql.shuffle.partitions"))), "path")
-    read = reader or read_sas_chunks
-
-    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    read = reader or sas_reader()
+    fields = [(f.name, f.dataType.typeName() == "string") for f in schema.fields]
+
+    def conform(chunk):
+        import pandas
+        out = {}
+        for name, is_text in fields:
+            col = chunk[name] if name in chunk.columns else pandas.Series(
+                [None] * len(chunk), dtype="object")
+            if is_text:
+                col = col.map(lambda v: v.decode("utf-8", "replace") if isinstance(v, bytes)
+                              else v)
+                col = col.astype("object").where(col.notna(), None)
+            else:
+                col = pandas.to_numeric(col, errors="coerce")
+            out[name] = col
+        return pandas.DataFrame(out)
+
+    def decode(batches):
         for batch in batches:
             for path in batch["path"]:
                 for chunk in read(path, chunksize):
-                    yield _conform(chunk, schema)
+                    yield conform(chunk)
 
     return files.mapInPandas(decode, schema)
