@@ -40,15 +40,21 @@ class TableSpec:
 
 # ---------------------------------------------------------------- file sinks
 
+# Text written for NULL in quoted CSV.  With every field quoted, an empty field
+# cannot tell NULL from the empty string, so NULL gets a character that plain
+# text does not contain.
+CSV_NULL = "\u0000"
+
+
 def write_csv_quoted(df: DataFrame, path: str) -> None:
     """Write CSV with a header, every field quoted and inner quotes doubled.
 
-    Whitespace is kept as is; an empty string is written as ``""`` and NULL as
-    an empty field, so both read back as they were.
+    Whitespace is kept as is.  The empty string is written as ``""`` and NULL
+    as a quoted :data:`CSV_NULL`, so :func:`read_csv_quoted` gives both back.
     """
     (df.write.mode("overwrite")
      .option("header", True).option("quoteAll", True)
-     .option("quote", '"').option("escape", '"')
+     .option("quote", '"').option("escape", '"').option("nullValue", CSV_NULL)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("encoding", "UTF-8")
      .csv(path))
@@ -58,6 +64,7 @@ def read_csv_quoted(spark: SparkSession, path: str, schema: StructType | str) ->
     """Read back what :func:`write_csv_quoted` wrote, with the given schema."""
     return (spark.read.schema(schema).option("header", True)
             .option("quote", '"').option("escape", '"').option("multiLine", True)
+            .option("nullValue", CSV_NULL)
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .option("encoding", "UTF-8").csv(path))
 

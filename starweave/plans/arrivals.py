@@ -10,6 +10,7 @@ with the data (arrivals, readings, census rows) stays distributed.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -339,32 +340,82 @@ def check_foreign_keys(fact: DataFrame, dims: Mapping[str, DataFrame]) -> DataFr
 # ------------------------------------------------------------------ building the star
 
 class Star:
-    """The star's tables, built lazily from the raw inputs."""
+    """The star's tables, each built on first use from the raw inputs."""
 
     def __init__(self, raw: Mapping[str, DataFrame]):
         self.raw = raw
-        self.labels = parse_value_labels(raw["label_lines"])
-        self.crosswalk = country_crosswalk(raw["country_codes"], self.labels,
-                                           raw["name_overrides"])
-        self.clean = clean_arrivals(raw["arrival_records"], self.crosswalk, raw["state_codes"])
-        self.fact = arrivals_fact(self.clean)
-        self.cities = city_temperature_means(raw["temperature_readings"], raw["country_codes"],
-                                             raw["name_overrides"])
-        self.countries = country_summary(self.cities)
-        self.wide = city_demographics_wide(raw["city_demographics"])
-        self.states = state_summary(self.wide, raw["state_codes"])
-        self.dates = calendar_dates(self.fact)
+
+    @cached_property
+    def labels(self) -> DataFrame:
+        return parse_value_labels(self.raw["label_lines"])
+
+    @cached_property
+    def crosswalk(self) -> DataFrame:
+        return country_crosswalk(self.raw["country_codes"], self.labels,
+                                 self.raw["name_overrides"])
+
+    @cached_property
+    def clean(self) -> DataFrame:
+        return clean_arrivals(self.raw["arrival_records"], self.crosswalk,
+                              self.raw["state_codes"])
+
+    @cached_property
+    def fact(self) -> DataFrame:
+        return arrivals_fact(self.clean)
+
+    @cached_property
+    def cities(self) -> DataFrame:
+        return city_temperature_means(self.raw["temperature_readings"],
+                                      self.raw["country_codes"], self.raw["name_overrides"])
+
+    @cached_property
+    def countries(self) -> DataFrame:
+        return country_summary(self.cities)
+
+    @cached_property
+    def wide(self) -> DataFrame:
+        return city_demographics_wide(self.raw["city_demographics"])
+
+    @cached_property
+    def states(self) -> DataFrame:
+        return state_summary(self.wide, self.raw["state_codes"])
+
+    @cached_property
+    def dates(self) -> DataFrame:
+        return calendar_dates(self.fact)
 
     def tables(self) -> dict[str, DataFrame]:
         return {"immigration": self.fact, "date": self.dates, "us_state": self.states,
                 "country": self.countries}
 
 
-def read_raw(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The arrivals job's inputs, stored as Parquet tables under ``root``."""
-    names = ("arrival_records", "temperature_readings", "city_demographics", "airport_codes",
+class _LazyTables(Mapping):
+    """Tables under a root, each read on first access."""
+
+    NAMES = ("arrival_records", "temperature_readings", "city_demographics", "airport_codes",
              "country_codes", "state_codes", "label_lines", "name_overrides")
-    return {n: read_table(spark, root, n) for n in names}
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._spark, self._root, self._read = spark, root, {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self.NAMES:
+            raise KeyError(name)
+        if name not in self._read:
+            self._read[name] = read_table(self._spark, self._root, name)
+        return self._read[name]
+
+    def __iter__(self):
+        return iter(self.NAMES)
+
+    def __len__(self) -> int:
+        return len(self.NAMES)
+
+
+def read_raw(spark: SparkSession, root: str) -> Mapping[str, DataFrame]:
+    """The arrivals job's inputs, stored as Parquet tables under ``root``
+    (each opened only when a table needs it)."""
+    return _LazyTables(spark, root)
 
 
 def _star(spark: SparkSession, root: str) -> Star:
