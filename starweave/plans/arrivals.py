@@ -757,3 +757,40 @@ UNION ALL SELECT 'country_codes', (SELECT count(*) FROM country_codes),
 AIRPORT_PREVIEW_SQL = r"""
 SELECT * FROM airport_codes ORDER BY ident LIMIT 5
 """
+
+CHECK_FOREIGN_KEYS_SQL = r"""
+WITH f AS (""" + ARRIVALS_FACT_SQL + r"""),
+d AS (SELECT CAST(d AS DATE) AS Date FROM (SELECT unnest(generate_series(
+        make_date(CAST(min(year(Date)) AS BIGINT), 1, 1),
+        make_date(CAST(max(year(Date)) AS BIGINT), 12, 31), INTERVAL 1 DAY)) AS d FROM f)),
+s AS (""" + STATE_SUMMARY_SQL + r"""),
+c AS (""" + COUNTRY_SUMMARY_SQL + r"""),
+r AS (
+  SELECT 'Date->date.Date' AS reference, Date AS v FROM f WHERE Date IS NOT NULL AND Date NOT IN (SELECT Date FROM d)
+  UNION ALL SELECT 'DateOfDeparture->date.Date', DateOfDeparture FROM f
+    WHERE DateOfDeparture IS NOT NULL AND DateOfDeparture NOT IN (SELECT Date FROM d)
+  UNION ALL SELECT 'State->us_state.Code', State FROM f
+    WHERE State IS NOT NULL AND State NOT IN (SELECT Code FROM s WHERE Code IS NOT NULL)
+  UNION ALL SELECT 'CountryCitizenship->country.Code', CountryCitizenship FROM f
+    WHERE CountryCitizenship IS NOT NULL AND CountryCitizenship NOT IN (SELECT Code FROM c WHERE Code IS NOT NULL)
+  UNION ALL SELECT 'CountryResidence->country.Code', CountryResidence FROM f
+    WHERE CountryResidence IS NOT NULL AND CountryResidence NOT IN (SELECT Code FROM c WHERE Code IS NOT NULL)
+),
+names AS (SELECT * FROM (VALUES ('Date->date.Date'), ('DateOfDeparture->date.Date'),
+          ('State->us_state.Code'), ('CountryCitizenship->country.Code'),
+          ('CountryResidence->country.Code')) t(reference))
+SELECT names.reference, count(DISTINCT r.v) AS orphan_values, count(r.v) AS orphan_rows,
+       count(r.v) = 0 AS passed
+FROM names LEFT JOIN r ON r.reference = names.reference GROUP BY names.reference
+"""
+
+CALENDAR_DATES_SQL = r"""
+WITH f AS (""" + ARRIVALS_FACT_SQL + r"""),
+d AS (SELECT CAST(d AS DATE) AS Date FROM (SELECT unnest(generate_series(
+        make_date(CAST(min(year(Date)) AS BIGINT), 1, 1),
+        make_date(CAST(max(year(Date)) AS BIGINT), 12, 31), INTERVAL 1 DAY)) AS d FROM f))
+SELECT Date, CAST(day(Date) AS INTEGER) AS Day, CAST(month(Date) AS INTEGER) AS Month,
+       CAST(year(Date) AS INTEGER) AS Year, CAST(dayofweek(Date) + 1 AS INTEGER) AS DayOfWeek,
+       CAST(weekofyear(Date) AS INTEGER) AS WeekOfYear
+FROM d
+"""

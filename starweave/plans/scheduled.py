@@ -233,15 +233,23 @@ def run_check_key_nulls(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
-def run_check_scalar_rules(spark: SparkSession, root: str) -> DataFrame:
-    """Report of the standing scalar rules over the star built from ``root``.
+def run_check_scalar_rules(spark: SparkSession, root: str,
+                           fail_on_check: bool = True) -> DataFrame:
+    """Run the standing scalar rules over the star built from ``root``.
 
-    Returns the report; :func:`starweave.operators.quality.raise_on_failure`
-    turns a failed row into an error, as the full load does.
+    Every rule is evaluated and the report is written next to the run's other
+    output before anything is raised; with ``fail_on_check`` a failed rule then
+    raises :class:`~starweave.operators.quality.DataQualityError`.
     """
     events, songs = _staged(spark, root)
     fact = scheduled_songplays(events, songs)
-    return check_scalar(spark, scalar_rules(scheduled_users(events), fact))
+    report = check_scalar(spark, scalar_rules(scheduled_users(events), fact))
+    path = sw_session.scratch_path(spark, "scalar-rules-report")
+    loads.write_parquet(report, path)
+    stored = spark.read.parquet(path)
+    if fail_on_check:
+        raise_on_failure(stored, f"scalar rules (report at {path})")
+    return stored
 
 
 def run_check_declared_constraints(spark: SparkSession, root: str) -> DataFrame:
