@@ -70,6 +70,15 @@ STAR_SPECS = (STAGING_EVENTS, STAGING_SONGS, SONGPLAYS, USERS, SONGS, ARTISTS, T
 
 # ------------------------------------------------------------------ staging
 
+def _long(df: DataFrame, name: str):
+    """A column as bigint: integral columns are cast directly; text (including
+    exponent forms such as '1.5E+12') and fractional values are truncated."""
+    kind = df.schema[name].dataType.typeName()
+    if kind in ("long", "integer", "short", "byte"):
+        return F.col(name).cast("bigint")
+    return text_to_long(name)
+
+
 def stage_events(events: DataFrame) -> DataFrame:
     """The staging form of the activity log: JSON keys lower-cased, values typed.
 
@@ -89,11 +98,11 @@ def stage_events(events: DataFrame) -> DataFrame:
         F.col("location").cast("string").alias("location"),
         F.col("method").cast("string").alias("method"),
         F.col("page").cast("string").alias("page"),
-        text_to_long("registration").alias("registration"),
-        text_to_long("sessionId").alias("sessionid"),
+        _long(events, "registration").alias("registration"),
+        _long(events, "sessionId").alias("sessionid"),
         F.col("song").cast("string").alias("song"),
         F.col("status").try_cast("int").alias("status"),
-        text_to_long("ts").alias("ts"),
+        _long(events, "ts").alias("ts"),
         F.col("userAgent").cast("string").alias("useragent"),
         F.col("userId").cast("string").try_cast("int").alias("userid"))
 
