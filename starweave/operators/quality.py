@@ -154,6 +154,33 @@ def foreign_key_report(fact: DataFrame, column: str, dim: DataFrame, key: str,
                                 "orphan_rows", (F.col("orphan_values") == 0).alias("passed"))
 
 
+def foreign_key_reports(fact: DataFrame,
+                        references: Sequence[tuple[str, DataFrame, str, str]]) -> DataFrame:
+    """Several references of one fact checked in a single pass over it.
+
+    ``references`` holds ``(column, dim, key, name)``.  The fact's reference
+    columns are unpivoted into (reference, value) pairs and counted per pair,
+    so the fact is read once and only distinct values meet the dimension keys.
+    One report row per reference, in the given order of names.
+    """
+    pairs = F.explode(F.array(*[
+        F.struct(F.lit(name).alias("reference"), F.col(col).cast("string").alias("v"))
+        for col, _, _, name in references]))
+    values = (fact.select(pairs.alias("p")).select("p.*").where(F.col("v").isNotNull())
+              .groupBy("reference", "v").agg(F.count(F.lit(1)).alias("__rows")))
+    keys = _union([dim.select(F.lit(name).alias("reference"), F.col(key).cast("string").alias("v"))
+                   .where(F.col("v").isNotNull()) for _, dim, key, name in references]).distinct()
+    orphans = (values.join(keys, ["reference", "v"], "left_anti")
+               .groupBy("reference").agg(F.count(F.lit(1)).alias("orphan_values"),
+                                         F.sum("__rows").cast("bigint").alias("orphan_rows")))
+    names = fact.sparkSession.createDataFrame([(n,) for _, _, _, n in references],
+                                              "reference string")
+    return names.join(F.broadcast(orphans), "reference", "left").select(
+        "reference", F.coalesce("orphan_values", F.lit(0)).cast("bigint").alias("orphan_values"),
+        F.coalesce("orphan_rows", F.lit(0)).cast("bigint").alias("orphan_rows"),
+        (F.coalesce("orphan_values", F.lit(0)) == 0).alias("passed"))
+
+
 CONSTRAINT_SCHEMA = StructType([
     StructField("table", StringType(), False), StructField("column", StringType(), False),
     StructField("rule", StringType(), False), StructField("violations", LongType(), False),

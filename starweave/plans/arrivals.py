@@ -23,7 +23,7 @@ from starweave.functions.columns import (TRAVEL_MODES, VISA_CATEGORIES, decode_e
 from starweave.operators import loads
 from starweave.operators.clean import column_name_report, null_outside_domain, replace_from_table
 from starweave.operators.quality import (check_not_empty, duplicate_profile, foreign_key_report,
-                                         raise_on_failure)
+                                         foreign_key_reports, raise_on_failure)
 from starweave.operators.reshape import pivot_max, pivot_values
 from starweave.sources.files import numbered_lines, scan_delimited, scan_parquet
 from starweave.sources.tables import read_table
@@ -328,13 +328,10 @@ FOREIGN_KEYS = (
 
 
 def check_foreign_keys(fact: DataFrame, dims: Mapping[str, DataFrame]) -> DataFrame:
-    """All five declared references of the fact, one report row each."""
-    parts = [foreign_key_report(fact, col, dims[table], key, f"{col}->{table}.{key}")
-             for col, table, key in FOREIGN_KEYS]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """All five declared references of the fact, one report row each, checked in
+    one pass over the fact."""
+    return foreign_key_reports(fact, [(col, dims[table], key, f"{col}->{table}.{key}")
+                                      for col, table, key in FOREIGN_KEYS])
 
 
 # ------------------------------------------------------------------ building the star
