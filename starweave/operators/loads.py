@@ -183,6 +183,18 @@ def load_fanout(df: DataFrame, targets: Mapping[str, Callable[[DataFrame], DataF
         shared.unpersist()
 
 
+def load_into_new_table(spark: SparkSession, df: DataFrame, spec: TableSpec, location: str,
+                        mode: str = "delete-load") -> DataFrame:
+    """Create ``spec``'s table in a fresh namespace at ``location``, load ``df``
+    into it (``delete-load`` or ``append-only``) and return the stored table."""
+    database = "sw_" + location.rstrip("/").rsplit("/", 1)[-1].replace("-", "_")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
+    table = f"`{database}`.`{spec.name}`"
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({spec.ddl}) USING parquet")
+    load_table(df, table, spec, mode)
+    return spark.table(table)
+
+
 COUNT_SCHEMA = StructType([StructField("table_name", StringType(), False),
                            StructField("row_count", LongType(), False)])
 

@@ -196,29 +196,37 @@ def _staged(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
             stage_songs(read_table(spark, root, "song_files")))
 
 
+def _loaded(spark: SparkSession, df: DataFrame, spec: TableSpec, mode: str) -> DataFrame:
+    return loads.load_into_new_table(spark, df, spec,
+                                     sw_session.scratch_path(spark, f"scheduled-{spec.name}"),
+                                     mode)
+
+
 def run_scheduled_songplays(spark: SparkSession, root: str) -> DataFrame:
+    """The fact appended to an empty songplays table, as stored."""
     events, songs = _staged(spark, root)
-    return scheduled_songplays(events, songs)
+    return _loaded(spark, scheduled_songplays(events, songs), SONGPLAYS, "append-only")
 
 
 def run_scheduled_users(spark: SparkSession, root: str) -> DataFrame:
     events, _ = _staged(spark, root)
-    return scheduled_users(events)
+    return _loaded(spark, scheduled_users(events), USERS, "delete-load")
 
 
 def run_scheduled_songs(spark: SparkSession, root: str) -> DataFrame:
     _, songs = _staged(spark, root)
-    return scheduled_songs(songs)
+    return _loaded(spark, scheduled_songs(songs), SONGS, "delete-load")
 
 
 def run_scheduled_artists(spark: SparkSession, root: str) -> DataFrame:
     _, songs = _staged(spark, root)
-    return scheduled_artists(songs)
+    return _loaded(spark, scheduled_artists(songs), ARTISTS, "delete-load")
 
 
 def run_scheduled_time(spark: SparkSession, root: str) -> DataFrame:
-    events, songs = _staged(spark, root)
-    return scheduled_time(scheduled_songplays(events, songs))
+    """The time dimension, read from the loaded fact as the scheduled job does."""
+    fact = run_scheduled_songplays(spark, root)
+    return _loaded(spark, scheduled_time(fact), TIME, "delete-load")
 
 
 def run_stage_songs(spark: SparkSession, root: str) -> DataFrame:

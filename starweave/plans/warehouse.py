@@ -138,8 +138,13 @@ def _inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, root, "app_events"), read_table(spark, root, "song_files")
 
 
+def _written(spark: SparkSession, df: DataFrame, spec: TableSpec) -> DataFrame:
+    return loads.load_into_new_table(spark, df, spec,
+                                     sw_session.scratch_path(spark, f"warehouse-{spec.name}"))
+
+
 def run_warehouse_songplays(spark: SparkSession, root: str) -> DataFrame:
-    return warehouse_songplays(*_inputs(spark, root))
+    return _written(spark, warehouse_songplays(*_inputs(spark, root)), SONGPLAYS)
 
 
 def run_dense_songplay_keys(spark: SparkSession, root: str) -> DataFrame:
@@ -147,19 +152,19 @@ def run_dense_songplay_keys(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_warehouse_users(spark: SparkSession, root: str) -> DataFrame:
-    return warehouse_users(_inputs(spark, root)[0])
+    return _written(spark, warehouse_users(_inputs(spark, root)[0]), USERS)
 
 
 def run_warehouse_songs(spark: SparkSession, root: str) -> DataFrame:
-    return warehouse_songs(_inputs(spark, root)[1])
+    return _written(spark, warehouse_songs(_inputs(spark, root)[1]), SONGS)
 
 
 def run_warehouse_artists(spark: SparkSession, root: str) -> DataFrame:
-    return warehouse_artists(_inputs(spark, root)[1])
+    return _written(spark, warehouse_artists(_inputs(spark, root)[1]), ARTISTS)
 
 
 def run_warehouse_time(spark: SparkSession, root: str) -> DataFrame:
-    return warehouse_time(_inputs(spark, root)[0])
+    return _written(spark, warehouse_time(_inputs(spark, root)[0]), TIME)
 
 
 def run_artist_play_counts(spark: SparkSession, root: str) -> DataFrame:
