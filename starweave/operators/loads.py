@@ -77,13 +77,12 @@ def write_parquet(df: DataFrame, path: str) -> None:
 def write_partitioned(df: DataFrame, path: str, columns: Sequence[str]) -> None:
     """Replace a Parquet table laid out in ``col=value`` folders.
 
-    Rows are first shuffled by the partition columns so each folder gets one
-    file instead of one per task.  The shuffle uses the configured partition
-    count explicitly, so adaptive coalescing cannot fold a write of many
-    folders into a single task.
+    Rows are rebalanced by the partition columns before the write: adaptive
+    execution keeps a folder's rows together where they are small and splits a
+    large or skewed folder (say, one busy month) over several tasks, so no
+    single task writes a whole partition of a large table.
     """
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (df.repartition(n, *columns).write.mode("overwrite")
+    (df.hint("rebalance", *columns).write.mode("overwrite")
      .partitionBy(*columns).parquet(path))
 
 
