@@ -118,6 +118,11 @@ def decode_enum(code: ColumnOrName, mapping: Mapping[int, str]) -> Column:
     return F.try_element_at(F.create_map(*pairs), truncate_to_int(code))
 
 
+def date_sequence(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """One row per day from ``start`` to ``end`` inclusive (use in a select)."""
+    return F.explode(F.sequence(_col(start), _col(end), F.expr("INTERVAL 1 DAY")))
+
+
 def normalize_name(name: ColumnOrName) -> Column:
     """Upper-case, remove every parenthesised or bracketed part, trim trailing blanks.
 

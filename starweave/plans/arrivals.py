@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starweave import session as sw_session
-from starweave.functions.columns import (TRAVEL_MODES, VISA_CATEGORIES, decode_enum,
-                                         normalize_name, parse_iso_date, sas_days_to_date,
+from starweave.functions.columns import (TRAVEL_MODES, VISA_CATEGORIES, date_sequence,
+                                         decode_enum, divide_as, normalize_name,
+                                         parse_iso_date, sas_days_to_date,
                                          strip_label, text_to_float, text_to_int,
                                          truncate_to_int, weekday_from_sunday1)
 from starweave.operators import loads
@@ -157,9 +158,9 @@ def calendar_dates(fact: DataFrame) -> DataFrame:
     has at most 366 rows per year.
     """
     span = fact.agg(F.min(F.year("Date")).alias("__y0"), F.max(F.year("Date")).alias("__y1"))
-    days = span.where(F.col("__y0").isNotNull()).select(F.explode(F.sequence(
-        F.make_date("__y0", F.lit(1), F.lit(1)), F.make_date("__y1", F.lit(12), F.lit(31)),
-        F.expr("INTERVAL 1 DAY"))).alias("Date"))
+    days = span.where(F.col("__y0").isNotNull()).select(date_sequence(
+        F.make_date("__y0", F.lit(1), F.lit(1)),
+        F.make_date("__y1", F.lit(12), F.lit(31))).alias("Date"))
     d = F.col("Date")
     return days.select(d, F.dayofmonth(d).alias("Day"), F.month(d).alias("Month"),
                        F.year(d).alias("Year"), weekday_from_sunday1(d).alias("DayOfWeek"),
@@ -253,9 +254,7 @@ def state_summary(wide: DataFrame, states: DataFrame, races=None) -> DataFrame:
                   "ForeignBornPopulation")]
     pops = ["MalePopulation", "FemalePopulation", "TotalPopulation", "VeteranPopulation",
             "ForeignBornPopulation", *[f"{r}Population" for r in races]]
-    size = F.col("AverageHouseholdSize").cast("double")
-    households = F.when(size != 0, F.try_divide(F.col("TotalPopulation").cast("double"), size)
-                        ).try_cast("bigint")
+    households = divide_as("TotalPopulation", "AverageHouseholdSize", "bigint")
     per_state = (wide.withColumn("__hh", households)
                  .groupBy(F.col("StateCode").alias("Code"))
                  .agg(F.min("State").alias("Name"),
@@ -263,9 +262,7 @@ def state_summary(wide: DataFrame, states: DataFrame, races=None) -> DataFrame:
                       F.sum("__hh").alias("NumberOfHouseholds")))
     listed = F.broadcast(states.select("Code").distinct())
     out = listed.join(per_state, "Code", "left")
-    avg = F.when(F.col("NumberOfHouseholds") != 0,
-                 F.try_divide(F.col("TotalPopulation").cast("double"),
-                              F.col("NumberOfHouseholds").cast("double"))).cast("float")
+    avg = divide_as("TotalPopulation", "NumberOfHouseholds", "float")
     return out.select("Code", "Name", *pops, "NumberOfHouseholds",
                       avg.alias("AverageHouseholdSize"))
 
