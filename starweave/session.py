@@ -27,19 +27,20 @@ def configure(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this is set by the deployment and is visible to every
-    executor.  Only when it is unset (a local session, as in tests) does this
-    create a private folder and register it as the checkpoint directory.
+    On a cluster this must be set by the deployment to storage every executor
+    sees; it is an error to run there without it.  Only a local session (as in
+    tests) without the setting gets a private folder, registered as the
+    checkpoint directory for the rest of the session.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir()
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-        if not root:
-            root = tempfile.mkdtemp(prefix="starweave-")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir must name shared storage on a cluster")
+        root = tempfile.mkdtemp(prefix="starweave-")
+    if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
-        root = sc.getCheckpointDir() or root
-    return root.rstrip("/")
+    return (sc.getCheckpointDir() or root).rstrip("/")
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
