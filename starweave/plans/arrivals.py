@@ -55,14 +55,15 @@ def _override_pairs(overrides: DataFrame, which: str) -> DataFrame:
 
 # ------------------------------------------------------------------ code lists
 
-def parse_value_labels(lines: DataFrame, block: str = COUNTRY_BLOCK) -> DataFrame:
-    """(label, code) rows of one value-label block.
+# The value-label block that lists ports of entry (quoted text codes).
+PORT_BLOCK = "$i94prtl"
+
 
-    ``lines`` holds (line_no, line).  The block is the lines after the first
-    line containing ``block``, up to the first line that is blank after
-    trimming.  Code is the text before the first '=' as int (NULL if not an
-    integer); label is the text up to the next '=', stripped of blanks,
-    semicolons and single quotes at both ends.  Found with two small
+def value_label_lines(lines: DataFrame, block: str) -> DataFrame:
+    """The lines of one value-label block, as (line_no, line).
+
+    The block is the lines after the first line containing ``block``, up to
+    the first line that is blank after trimming.  Found with two small
     aggregates (start and end line numbers), never by reading the file on the
     driver.
     """
@@ -70,14 +71,34 @@ def parse_value_labels(lines: DataFrame, block: str = COUNTRY_BLOCK) -> DataFram
     after = lines.join(F.broadcast(start), F.col("line_no") > F.col("__start"))
     blank = F.regexp_replace("line", r"^\s+|\s+$", "") == ""
     end = after.where(blank).agg(F.min("line_no").alias("__end"))
-    body = after.join(F.broadcast(end),
-                      F.col("__end").isNull() | (F.col("line_no") < F.col("__end")))
+    return after.join(F.broadcast(end),
+                      F.col("__end").isNull() | (F.col("line_no") < F.col("__end"))
+                      ).select("line_no", "line")
+
+
+def parse_value_labels(lines: DataFrame, block: str = COUNTRY_BLOCK) -> DataFrame:
+    """(label, code) rows of a value-label block with integer codes.
+
+    Code is the text before the first '=' as int (NULL if not an integer);
+    label is the text up to the next '=', stripped of blanks, semicolons and
+    single quotes at both ends.
+    """
+    body = value_label_lines(lines, block)
     parts = F.split(F.col("line"), "=", -1)
     code = F.regexp_replace(F.substring_index("line", "=", 1), r"^\s+|\s+$", "")
     return body.select(strip_label(F.try_element_at(parts, F.lit(2))).alias("label"),
                        code.try_cast("int").alias("code"))
 
 
+def parse_value_label_text(lines: DataFrame, block: str = PORT_BLOCK) -> DataFrame:
+    """(label, code) rows of a value-label block with quoted text codes, such as
+    ports; both sides are stripped the same way."""
+    body = value_label_lines(lines, block)
+    parts = F.split(F.col("line"), "=", -1)
+    return body.select(strip_label(F.try_element_at(parts, F.lit(2))).alias("label"),
+                       strip_label(F.substring_index("line", "=", 1)).alias("code"))
+
+
 def country_crosswalk(countries: DataFrame, labels: DataFrame, overrides: DataFrame,
                       on_ambiguous: str = "fanout") -> DataFrame:
     """Every standard country with its source-system code, or NULL.
@@ -291,6 +312,20 @@ def arrivals_by_origin_climate(fact: DataFrame, countries: DataFrame) -> DataFra
         "CountryResidence", "Name", "arrivals", "mean_age", "AverageTemperature")
 
 
+def arrivals_by_port(fact: DataFrame, port_labels: DataFrame) -> DataFrame:
+    """Arrivals and mean age per port of entry, with the port's label.
+
+    Ports are a fixed code list, so the labels (one per code, the least when a
+    code is listed twice) are broadcast; unknown ports keep a NULL name.
+    """
+    names = port_labels.where(F.col("code").isNotNull()).groupBy(
+        F.col("code").alias("Port")).agg(F.min("label").alias("PortName"))
+    per = fact.groupBy("Port").agg(F.count(F.lit(1)).alias("arrivals"),
+                                   F.avg("Age").alias("mean_age"))
+    return per.join(F.broadcast(names), "Port", "left").select(
+        "Port", "PortName", "arrivals", "mean_age")
+
+
 def stay_length_by_visa(clean: DataFrame) -> DataFrame:
     """Stay statistics per (visa type, travel mode); rows without a valid stay
     still count as arrivals."""
@@ -469,6 +504,11 @@ def run_arrivals_by_origin_climate(spark: SparkSession, root: str) -> DataFrame:
     return arrivals_by_origin_climate(star.fact, star.countries)
 
 
+def run_arrivals_by_port(spark: SparkSession, root: str) -> DataFrame:
+    star = _star(spark, root)
+    return arrivals_by_port(star.fact, parse_value_label_text(star.raw["label_lines"]))
+
+
 def run_stay_length_by_visa(spark: SparkSession, root: str) -> DataFrame:
     return stay_length_by_visa(_star(spark, root).clean)
 
@@ -712,6 +752,28 @@ SELECT g.CountryResidence, c.Name, g.arrivals, g.mean_age, c.AverageTemperature
 FROM g LEFT JOIN c ON c.Code = g.CountryResidence
 """
 
+PORT_LABELS_SQL = r"""
+WITH s AS (SELECT min(line_no) AS st FROM label_lines WHERE contains(line, '$i94prtl')),
+a AS (SELECT l.* FROM label_lines l, s WHERE l.line_no > s.st),
+e AS (SELECT min(line_no) AS en FROM a WHERE regexp_replace(line, '^\s+|\s+$', '', 'g') = ''),
+b AS (SELECT a.* FROM a, e WHERE e.en IS NULL OR a.line_no < e.en)
+SELECT regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(
+         string_split(line, '=')[2], '^\s+|\s+$', '', 'g'), '^;+|;+$', '', 'g'),
+         '^\s+|\s+$', '', 'g'), '^''+|''+$', '', 'g'), '^\s+|\s+$', '', 'g') AS label,
+       regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(
+         string_split(line, '=')[1], '^\s+|\s+$', '', 'g'), '^;+|;+$', '', 'g'),
+         '^\s+|\s+$', '', 'g'), '^''+|''+$', '', 'g'), '^\s+|\s+$', '', 'g') AS code
+FROM b
+"""
+
+ARRIVALS_BY_PORT_SQL = r"""
+WITH f AS (""" + ARRIVALS_FACT_SQL + r"""),
+n AS (SELECT code AS Port, min(label) AS PortName FROM (""" + PORT_LABELS_SQL + r""")
+      WHERE code IS NOT NULL GROUP BY code)
+SELECT f.Port, n.PortName, count(*) AS arrivals, avg(f.Age) AS mean_age
+FROM f LEFT JOIN n ON n.Port = f.Port GROUP BY f.Port, n.PortName
+"""
+
 STAY_LENGTH_BY_VISA_SQL = r"""
 WITH c AS (SELECT *, CASE WHEN DateOfDeparture - DateOfArrival >= 0
                           THEN DateOfDeparture - DateOfArrival END AS stay
