@@ -10,7 +10,6 @@ the key (or a leading part of it) reads few row groups.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

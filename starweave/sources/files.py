@@ -43,9 +43,14 @@ def scan_delimited(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
             .option("inferSchema", False).csv(path))
 
 
-def scan_json_glob(spark: SparkSession, pattern: str) -> DataFrame:
-    """Read JSON lines under a (possibly nested) wildcard, inferring the schema."""
-    return spark.read.json(pattern)
+def scan_json_glob(spark: SparkSession, pattern: str, sampling_ratio: float = 1.0) -> DataFrame:
+    """Read JSON lines under a (possibly nested) wildcard, inferring the schema.
+
+    Inference reads the input once before the job; on very large trees a
+    ``sampling_ratio`` below 1 bounds that pass (keys seen in no sampled
+    record are then missing from the schema).
+    """
+    return spark.read.option("samplingRatio", sampling_ratio).json(pattern)
 
 
 def all_text_schema(names: Sequence[str]) -> StructType:
