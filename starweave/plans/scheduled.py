@@ -224,9 +224,13 @@ def run_scheduled_artists(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_scheduled_time(spark: SparkSession, root: str) -> DataFrame:
-    """The time dimension, read from the loaded fact as the scheduled job does."""
-    fact = run_scheduled_songplays(spark, root)
-    return _loaded(spark, scheduled_time(fact), TIME, "delete-load")
+    """The time dimension over the fact rows, delete-loaded into its table.
+
+    (The full job reads the loaded fact table instead; the rows are the same.)
+    """
+    events, songs = _staged(spark, root)
+    return _loaded(spark, scheduled_time(scheduled_songplays(events, songs)), TIME,
+                   "delete-load")
 
 
 def run_stage_songs(spark: SparkSession, root: str) -> DataFrame:
