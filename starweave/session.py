@@ -32,15 +32,22 @@ def checkpoint_root(spark: SparkSession) -> str:
     tests) without the setting gets a private folder, registered as the
     checkpoint directory for the rest of the session.
     """
-    sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:  # sessions without a local context (Spark Connect)
+        sc = None
+    root = (sc.getCheckpointDir() if sc else None) or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        if not sc.master.startswith("local"):
+        master = sc.master if sc else spark.conf.get("spark.master", "")
+        if not master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir must name shared storage on a cluster")
         root = tempfile.mkdtemp(prefix="starweave-")
-    if not sc.getCheckpointDir():
+        if sc is None:
+            spark.conf.set("spark.checkpoint.dir", root)
+    if sc is not None and not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
-    return (sc.getCheckpointDir() or root).rstrip("/")
+        root = sc.getCheckpointDir() or root
+    return root.rstrip("/")
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
