@@ -116,6 +116,26 @@ def user_level_changes(events: DataFrame, bucket_ms: int = 3_600_000) -> DataFra
                           F.col("__prev").alias("from_level"), F.col("level").alias("to_level"))
 
 
+def listener_state_share(events: DataFrame) -> DataFrame:
+    """Plays and distinct listeners per listener state, with each state's share.
+
+    The state is the code after the last comma of the play's location; an
+    area spanning several states ('City, AA-BB') counts for each of them, so
+    shares can add up to more than one.  Plays without a location are left out
+    of the states but count in the total.
+    """
+    p = plays(events)
+    codes = F.split(F.trim(F.regexp_extract("location", r",([^,]*)$", 1)), "-")
+    per_state = (p.where(F.col("location").contains(","))
+                 .select(F.explode(codes).alias("state"), non_empty("userId").alias("__u"))
+                 .where(F.col("state") != "")
+                 .groupBy("state").agg(F.count(F.lit(1)).alias("plays"),
+                                       F.count_distinct("__u").alias("listeners")))
+    total = p.agg(F.count(F.lit(1)).cast("double")).scalar()
+    return per_state.select("state", "plays", "listeners",
+                            F.try_divide(F.col("plays").cast("double"), total).alias("share"))
+
+
 def late_file_report(events: DataFrame) -> DataFrame:
     """Per daily log file: rows, rows of earlier days, the largest delay in whole
     days, and rows of later days."""
@@ -242,6 +262,10 @@ def run_user_level_changes(spark: SparkSession, root: str) -> DataFrame:
     return user_level_changes(_events(spark, root))
 
 
+def run_listener_state_share(spark: SparkSession, root: str) -> DataFrame:
+    return listener_state_share(_events(spark, root))
+
+
 def run_late_file_report(spark: SparkSession, root: str) -> DataFrame:
     return late_file_report(_events(spark, root))
 
@@ -330,3 +354,13 @@ SELECT 'warehouse' AS design, n.plays, w.fact_rows, wm.m AS matched_plays, wm.m
 UNION ALL SELECT 'lake', n.plays, l.fact_rows, lm.m, lm.m / n.plays FROM n, l, lm
 UNION ALL SELECT 'scheduled', n.plays, d.fact_rows, dm.m, dm.m / n.plays FROM n, d, dm
 """
+
+LISTENER_STATE_SHARE_SQL = r"""
+WITH p AS (SELECT * FROM app_events WHERE page = 'NextSong'),
+t AS (SELECT count(*) AS total FROM p),
+s AS (SELECT unnest(string_split(trim(regexp_extract(location, ',([^,]*)$', 1)), '-')) AS state,
+             NULLIF(userId, '') AS u
+      FROM p WHERE contains(location, ','))
+SELECT state, count(*) AS plays, count(DISTINCT u) AS listeners, count(*) / t.total AS share
+FROM s, t WHERE state <> '' GROUP BY state, t.total
+"""

@@ -63,17 +63,14 @@ def value_label_lines(lines: DataFrame, block: str) -> DataFrame:
     """The lines of one value-label block, as (line_no, line).
 
     The block is the lines after the first line containing ``block``, up to
-    the first line that is blank after trimming.  Found with two small
-    aggregates (start and end line numbers), never by reading the file on the
-    driver.
+    the first line that is blank after trimming.  Its bounds are two scalar
+    aggregates over the lines; the file is never read on the driver.
     """
-    start = lines.where(F.col("line").contains(block)).agg(F.min("line_no").alias("__start"))
-    after = lines.join(F.broadcast(start), F.col("line_no") > F.col("__start"))
+    start = lines.where(F.col("line").contains(block)).agg(F.min("line_no")).scalar()
+    after = lines.where(F.col("line_no") > start)
     blank = F.regexp_replace("line", r"^\s+|\s+$", "") == ""
-    end = after.where(blank).agg(F.min("line_no").alias("__end"))
-    return after.join(F.broadcast(end),
-                      F.col("__end").isNull() | (F.col("line_no") < F.col("__end"))
-                      ).select("line_no", "line")
+    end = after.where(blank).agg(F.min("line_no")).scalar()
+    return after.where(end.isNull() | (F.col("line_no") < end)).select("line_no", "line")
 
 
 def parse_value_labels(lines: DataFrame, block: str = COUNTRY_BLOCK) -> DataFrame:

@@ -131,6 +131,24 @@ def artist_play_counts(events: DataFrame, songs: DataFrame) -> DataFrame:
                                                           "listeners")
 
 
+def catalog_conflicts(songs: DataFrame) -> DataFrame:
+    """Song ids whose catalog files disagree on duration or artist location.
+
+    These are the ids that the per-key maxima of the songs and artists
+    dimensions collapse; NULL counts as a location of its own.  One grouped
+    aggregation, combined map-side.
+    """
+    loc = F.coalesce(F.col("artist_location"), F.lit("\u0000"))
+    return (songs.where(F.col("song_id").isNotNull())
+            .groupBy("song_id")
+            .agg(F.count(F.lit(1)).alias("files"),
+                 F.count_distinct("duration").alias("durations"),
+                 F.min("duration").alias("min_duration"),
+                 F.max("duration").alias("max_duration"),
+                 F.count_distinct(loc).alias("locations"))
+            .where((F.col("durations") > 1) | (F.col("locations") > 1)))
+
+
 # ------------------------------------------------------------------ over stored tables
 
 def _inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
@@ -167,6 +185,10 @@ def run_warehouse_time(spark: SparkSession, root: str) -> DataFrame:
     return _written(spark, warehouse_time(_inputs(spark, root)[0]), TIME)
 
 
+def run_catalog_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    return catalog_conflicts(_inputs(spark, root)[1])
+
+
 def run_artist_play_counts(spark: SparkSession, root: str) -> DataFrame:
     return artist_play_counts(*_inputs(spark, root))
 
@@ -245,3 +267,11 @@ SELECT f.artist_id, a.name, count(*) AS plays, count(DISTINCT f.user_id) AS list
 FROM f LEFT JOIN a ON f.artist_id = a.artist_id
 GROUP BY f.artist_id, a.name
 """
+
+CATALOG_CONFLICTS_SQL = r"""
+SELECT song_id, count(*) AS files, count(DISTINCT duration) AS durations,
+       min(duration) AS min_duration, max(duration) AS max_duration,
+       count(DISTINCT coalesce(artist_location, chr(0))) AS locations
+FROM song_files WHERE song_id IS NOT NULL GROUP BY song_id
+HAVING count(DISTINCT duration) > 1 OR count(DISTINCT coalesce(artist_location, chr(0))) > 1
+"""
