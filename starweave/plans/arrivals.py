@@ -172,8 +172,10 @@ def arrivals_fact(clean: DataFrame) -> DataFrame:
 def calendar_dates(fact: DataFrame) -> DataFrame:
     """One row per day of every calendar year that has an arrival.
 
-    The year range is one aggregate row, expanded by ``sequence``; the result
-    has at most 366 rows per year.
+    ``fact`` needs only a ``Date`` column (the raw records' arrival dates give
+    the same years as the fact, without its joins).  The year range is one
+    aggregate row, expanded by ``sequence``; the result has at most 366 rows
+    per year.
     """
     span = fact.agg(F.min(F.year("Date")).alias("__y0"), F.max(F.year("Date")).alias("__y1"))
     days = span.where(F.col("__y0").isNotNull()).select(date_sequence(
@@ -408,7 +410,8 @@ class Star:
 
     @cached_property
     def dates(self) -> DataFrame:
-        return calendar_dates(self.fact)
+        arrivals = self.raw["arrival_records"].select(sas_days_to_date("arrdate").alias("Date"))
+        return calendar_dates(arrivals)
 
     def tables(self) -> dict[str, DataFrame]:
         return {"immigration": self.fact, "date": self.dates, "us_state": self.states,
