@@ -14,6 +14,7 @@ import pytest
 from starweave.plans import activity, arrivals, keyed, scheduled, warehouse
 from starweave.sources.files import scan_csv_dir
 
+# A made-up listening event for the tests.
 EVENT = {"artist": "Band", "auth": "Logged In", "firstName": "Ann", "gender": "F",
          "itemInSession": 0, "lastName": "Lee", "length": 200.4, "level": "free",
          "location": "Town, ST", "method": "PUT", "page": "NextSong",
