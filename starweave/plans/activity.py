@@ -83,14 +83,16 @@ def session_play_stats(events: DataFrame) -> DataFrame:
                  ((F.max("ts") - F.min("ts")) / 1000.0).alias("span_seconds")))
 
 
-def user_level_changes(events: DataFrame, bucket_ms: int = 3_600_000) -> DataFrame:
+def user_level_changes(events: DataFrame, bucket_ms: int = 60_000) -> DataFrame:
     """Every change of a user's level, in time order (equal times ordered by level).
 
-    Skew-proof form of ``lag`` over the user's history: rows are numbered
-    within (user, time bucket) windows, so a user with a large share of the
-    log is spread over many tasks; the first row of each bucket takes its
-    predecessor from the last row of the user's previous non-empty bucket,
-    found over the much smaller per-bucket summary.
+    Skew-proof form of ``lag`` over the user's history: rows are ordered
+    within (user, minute) windows, so a user with a large share of the log is
+    spread over many tasks and no window holds more than one minute of one
+    user; the first row of each bucket takes its predecessor from the last
+    row of the user's previous non-empty bucket, found over the per-bucket
+    summary, whose windows hold at most one row per minute of a user's
+    history.
     """
     rows = (events.where(F.col("userId") != "")
             .select(F.col("userId").alias("user_id"), "ts", "level").distinct()
