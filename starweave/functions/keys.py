@@ -27,22 +27,32 @@ def key_identity(df: DataFrame, order: Sequence[Column], levels: Sequence[Column
 
     ``levels`` are coarse-to-fine non-NULL prefixes of the order (for example
     the day of a timestamp, then the timestamp).  The rows never meet in one
-    partition: each finest bucket is numbered by a window partitioned by the
-    bucket, and each bucket's offset is a running sum of the counts of the
-    buckets before it, computed level by level (the coarsest level has one
-    row per bucket, e.g. one per day, so its running sum is small).  Rows
-    that are equal in every order column may take their numbers in any order.
+    partition:
+
+    * exact copies collapse first (map-side, before any shuffle) into one row
+      with a count, so a row repeated a billion times is one row to sort;
+    * distinct rows are ranked by a running sum of counts in a window
+      partitioned by the finest bucket;
+    * each bucket's offset is a running sum of the counts of the buckets
+      before it, computed level by level (the coarsest level has one row per
+      bucket, e.g. one per day, so its running sum is small);
+    * copies get consecutive numbers, generated from their one row (no task
+      ever buffers or sorts them).
+
+    Rows that are equal in every column take their numbers in any order.
     """
     if not levels:
         raise ValueError("key_identity needs at least one bucketing level")
+    cols = list(df.columns)
     keys = [f"__lvl{i}" for i in range(len(levels))]
-    rn = "__rn"
-    base = df.withColumns(dict(zip(keys, levels)))
-    numbered = base.withColumn(
-        rn, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    copies = (df.withColumns(dict(zip(keys, levels)))
+              .groupBy(*keys, *cols).agg(F.count(F.lit(1)).alias("__w")))
+    running = (Window.partitionBy(*keys).orderBy(*order)
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ranked = copies.withColumn("__cw", F.sum("__w").over(running))
 
     # Offsets: rows in all earlier buckets.  Start at the coarsest level.
-    counts = numbered.groupBy(*keys).agg(F.max(rn).alias("__n"))
+    counts = ranked.groupBy(*keys).agg(F.max("__cw").alias("__n"))
     level = counts.groupBy(keys[0]).agg(F.sum("__n").alias("__n"))
     w0 = Window.orderBy(keys[0]).rowsBetween(Window.unboundedPreceding, -1)
     offsets = level.select(keys[0], F.coalesce(F.sum("__n").over(w0), F.lit(0)).alias("__off"))
@@ -56,6 +66,11 @@ def key_identity(df: DataFrame, order: Sequence[Column], levels: Sequence[Column
         offsets = (local.join(offsets, parent)
                    .select(*here, (F.col("__off") + F.col("__loc")).alias("__off")))
 
-    out = numbered.join(offsets, keys).withColumn(
-        name, (F.col("__off") + F.col(rn) + F.lit(start - 1)).cast("bigint"))
-    return out.drop(*keys, rn, "__off")
+    first = F.col("__off") + F.col("__cw") - F.col("__w") + F.lit(start)
+    placed = ranked.join(offsets, keys).select(*cols, first.alias("__first"), "__w")
+
+    # Copies get consecutive numbers, generated as a stream in the task that
+    # holds their collapsed row.
+    ids = F.sequence(F.col("__first").cast("bigint"),
+                     (F.col("__first") + F.col("__w") - 1).cast("bigint"))
+    return placed.select(*cols, F.explode(ids).alias(name))

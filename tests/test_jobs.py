@@ -123,6 +123,7 @@ def test_dense_key_window_over_the_fact_is_partitioned(spark, sf0001):
     events = spark.read.parquet(f"{sf0001}/app_events.parquet")
     songs = spark.read.parquet(f"{sf0001}/song_files.parquet")
     plan = _plan(warehouse.dense_songplay_keys(events, songs))
-    # Every window is partitioned except the one over per-day totals.
-    windows = [ln for ln in plan.splitlines() if ln.startswith("Arguments:") and "row_number" in ln]
+    # The window over fact rows is partitioned by (day, second); only the
+    # running sum over per-day totals has no partition.
+    windows = [ln for ln in plan.splitlines() if ln.startswith("Arguments:") and "__cw" in ln]
     assert windows and all("__lvl1" in w for w in windows)
