@@ -90,11 +90,13 @@ def write_clustered(df: DataFrame, path: str, partition: Sequence[str],
                     clustering: Sequence[str]) -> None:
     """Write a keyed table: rows of one partition key together, in clustering order.
 
-    Range partitioning on the partition key keeps each key in one file and
-    the files in key order, so equality lookups on the key, or on a leading
-    part of it, skip most row groups through Parquet min/max statistics.
+    Rows are range-partitioned on the whole key (partition key, then
+    clustering columns), so the files hold consecutive key ranges: equality
+    lookups on the key, or on a leading part of it, skip most files and row
+    groups through Parquet min/max statistics, and a partition key with very
+    many rows still spreads over several tasks instead of one.
     """
-    (df.repartitionByRange(*partition)
+    (df.repartitionByRange(*partition, *clustering)
      .sortWithinPartitions(*partition, *clustering)
      .write.mode("overwrite").parquet(path))
 

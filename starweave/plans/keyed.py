@@ -263,7 +263,7 @@ def run_keyed_load(spark: SparkSession, csv_root: str, database: str,
 
     def write(name: str, table: DataFrame) -> None:
         partition, clustering = LAYOUT[name]
-        ordered = (table.repartitionByRange(*partition)
+        ordered = (table.repartitionByRange(*partition, *clustering)
                    .sortWithinPartitions(*partition, *clustering))
         loads.load_table(ordered, f"`{database}`.`{name}`", specs[name], "delete-load")
 
