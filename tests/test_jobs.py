@@ -127,3 +127,40 @@ def test_dense_key_window_over_the_fact_is_partitioned(spark, sf0001):
     # running sum over per-day totals has no partition.
     windows = [ln for ln in plan.splitlines() if ln.startswith("Arguments:") and "__cw" in ln]
     assert windows and all("__lvl1" in w for w in windows)
+
+
+def _song_tree(root: str, rows: list[dict]) -> None:
+    os.makedirs(f"{root}/A/B", exist_ok=True)
+    with open(f"{root}/A/B/songs.json", "w", encoding="utf-8") as f:
+        for r in rows:
+            f.write(json.dumps(r) + "\n")
+
+
+SONG = {"song_id": "S1", "num_songs": 1, "artist_id": "A1", "artist_latitude": 45.9,
+        "artist_longitude": -73.2, "artist_location": "Town", "artist_name": "Band",
+        "title": "Song A", "duration": 200.9, "year": 2001}
+
+
+def test_scheduled_job_appends_the_fact_and_replaces_dimensions(spark):
+    from starweave.operators.quality import DataQualityError
+    root = tempfile.mkdtemp(prefix="sched-")
+    logs, songs = f"{root}/log_data", f"{root}/song_data"
+    _json_day(logs, "2026-03-01", [EVENT, {**EVENT, "itemInSession": 1, "ts": EVENT["ts"] + 1500,
+                                           "song": "Song B"},
+                                   {**EVENT, "page": "Home", "song": None, "artist": None}])
+    _song_tree(songs, [SONG, SONG])
+    db, loc = "s_" + uuid.uuid4().hex[:8], tempfile.mkdtemp(prefix="sched-db-")
+    first = {r[0]: r[1] for r in scheduled.run_scheduled_load(spark, logs, songs, db, loc).collect()}
+    assert first == {"staging_events": 3, "staging_songs": 2, "songplays": 2, "users": 1,
+                     "songs": 1, "artists": 1, "time": 2}
+    second = {r[0]: r[1] for r in scheduled.run_scheduled_load(spark, logs, songs, db, loc).collect()}
+    assert second == {**first, "songplays": 4, "time": 4}
+    fact = spark.table(f"{db}.songplays").where("songid = 'S1'").collect()
+    assert len(fact) == 2 and fact[0]["playid"] is not None
+    artist = spark.table(f"{db}.artists").collect()[0]
+    assert (int(artist["latitude"]), int(artist["longitude"])) == (45, -73)
+
+    # A play without a session has no key: the run loads, reports, then fails.
+    _json_day(logs, "2026-03-02", [{**EVENT, "sessionId": None, "ts": EVENT["ts"] + 86_400_000}])
+    with pytest.raises(DataQualityError, match="null_playid"):
+        scheduled.run_scheduled_load(spark, logs, songs, db, loc)
