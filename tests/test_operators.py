@@ -293,3 +293,24 @@ def test_approximate_quantiles_rank_within_one_percent(spark, sf001):
         hi = sum(v <= r["length"] for v in values)
         target = r["q"] * n
         assert lo - 0.01 * n <= target <= hi + 0.01 * n
+
+
+def test_population_sums_survive_the_state_rollup(spark, sf0001):
+    from starweave.sources.tables import read_table
+    demo = read_table(spark, sf0001, "city_demographics")
+    states = read_table(spark, sf0001, "state_codes")
+    wide = arrivals.city_demographics_wide(demo)
+    listed = wide.join(states.select(F.col("Code").alias("StateCode")), "StateCode", "left_semi")
+    cols = [c for c in wide.columns if c.endswith("Population")]
+    want = listed.agg(*[F.sum(c).alias(c) for c in cols]).collect()[0]
+    got = arrivals.state_summary(wide, states).agg(*[F.sum(c).alias(c) for c in cols]).collect()[0]
+    assert want.asDict() == got.asDict()
+
+
+def test_upsert_result_does_not_depend_on_partitioning(spark, sf0001):
+    from starweave.plans import keyed
+    from starweave.sources.tables import read_table
+    events = read_table(spark, sf0001, "app_events")
+    one = keyed.keyed_sessions(events.coalesce(1))
+    many = keyed.keyed_sessions(events.repartition(7, "userId"))
+    assert sorted(map(tuple, one.collect()), key=str) == sorted(map(tuple, many.collect()), key=str)
