@@ -2,8 +2,9 @@
 sessions, subscription changes, late files, approximate reach and the catalog
 match rate of the three star designs.
 
-Every report is one or two grouped aggregations with map-side combining, so a
-user or song holding a large share of the log does not pile up in one task.
+Most reports are one or two grouped aggregations with map-side combining, so a
+user or song holding a large share of the log does not pile up in one task;
+the level-change report orders rows within (user, minute) windows.
 """
 
 from __future__ import annotations
