@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -211,11 +211,9 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     return out
 
 
-def materialize(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Collect small per-table counts into a local report (one row per table)."""
+def count_report(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """A ``(table_name, row_count)`` report from one distributed count per table;
+    only the counts reach the driver."""
     rows = [(name, int(df.count())) for name, df in tables.items()]
     return spark.createDataFrame(rows, COUNT_SCHEMA)
 
-
-def text_length_exceeds(column: str, limit: int) -> Column:
-    return F.char_length(F.col(column)) > F.lit(limit)

@@ -601,7 +601,7 @@ def run_arrivals_load(spark: SparkSession, paths: Mapping[str, str], out: str) -
     state_ref = foreign_key_report(written["immigration"], "State", written["us_state"], "Code",
                                    "State->us_state.Code")
     raise_on_failure(state_ref, "arrivals foreign key")
-    return loads.materialize(spark, written)
+    return loads.count_report(spark, written)
 
 
 # ------------------------------------------------------------------ DuckDB statements of the results

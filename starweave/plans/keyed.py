@@ -268,7 +268,7 @@ def run_keyed_load(spark: SparkSession, csv_root: str, database: str,
         loads.load_table(ordered, f"`{database}`.`{name}`", specs[name], "delete-load")
 
     loads.load_fanout(plays, {name: BUILDERS[name] for name in specs}, write)
-    return loads.materialize(spark, {n: spark.table(f"`{database}`.`{n}`") for n in specs})
+    return loads.count_report(spark, {n: spark.table(f"`{database}`.`{n}`") for n in specs})
 
 
 # ------------------------------------------------------------------ DuckDB statements of the results

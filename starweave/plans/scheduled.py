@@ -408,7 +408,7 @@ def run_scheduled_load(spark: SparkSession, log_prefix: str, song_prefix: str,
     loads.load_dimension(scheduled_time(spark.table(t["songplays"])), t["time"], TIME)
 
     report = check_scalar(spark, scalar_rules(spark.table(t["users"]), spark.table(t["songplays"])))
-    counts = loads.materialize(spark, {spec.name: spark.table(t[spec.name]) for spec in STAR_SPECS})
+    counts = loads.count_report(spark, {spec.name: spark.table(t[spec.name]) for spec in STAR_SPECS})
     if fail_on_check:
         raise_on_failure(report, "scheduled load")
     return counts

@@ -213,7 +213,7 @@ def run_warehouse_load(spark: SparkSession, log_prefix: str, song_prefix: str,
     loads.load_dimension(warehouse_songs(songs), t["songs"], SONGS)
     loads.load_dimension(warehouse_artists(songs), t["artists"], ARTISTS)
     loads.load_dimension(warehouse_time(events), t["time"], TIME)
-    return loads.materialize(spark, {s.name: spark.table(t[s.name]) for s in STAR_SPECS})
+    return loads.count_report(spark, {s.name: spark.table(t[s.name]) for s in STAR_SPECS})
 
 
 # ------------------------------------------------------------------ DuckDB statements of the results
