@@ -49,8 +49,8 @@ STAR_TABLES = ("immigration", "date", "us_state", "country")
 
 
 def _override_pairs(overrides: DataFrame, which: str) -> DataFrame:
-    return (overrides.where(F.col("list") == which)
-            .select("source_name", "target_name").dropDuplicates(["source_name"]))
+    """One override list; copies are collapsed by :func:`replace_from_table`."""
+    return overrides.where(F.col("list") == which).select("source_name", "target_name")
 
 
 # ------------------------------------------------------------------ code lists
