@@ -314,3 +314,19 @@ def test_upsert_result_does_not_depend_on_partitioning(spark, sf0001):
     one = keyed.keyed_sessions(events.coalesce(1))
     many = keyed.keyed_sessions(events.repartition(7, "userId"))
     assert sorted(map(tuple, one.collect()), key=str) == sorted(map(tuple, many.collect()), key=str)
+
+
+def test_not_empty_and_null_checks_fail_when_they_should(spark):
+    from starweave.operators.quality import check_not_empty, duplicate_profile, null_counts
+    full = spark.createDataFrame([(1, "a"), (None, "b"), (None, "b")], "k int, v string")
+    empty = spark.createDataFrame([], "k int, v string")
+    report = {r["check"]: (r["observed"], r["passed"])
+              for r in check_not_empty({"full": full, "empty": empty}).collect()}
+    assert report == {"not_empty:full": ("3", True), "not_empty:empty": ("0", False)}
+    with pytest.raises(DataQualityError):
+        raise_on_failure(check_not_empty({"empty": empty}))
+    nulls = {r["column"]: (r["null_count"], r["rows"], r["passed"])
+             for r in null_counts(full, "t", ["k", "v"]).collect()}
+    assert nulls == {"k": (2, 3, False), "v": (0, 3, True)}
+    dup = duplicate_profile(full, "t").collect()[0]
+    assert (dup["rows"], dup["distinct_rows"], dup["duplicate_rows"]) == (3, 2, 1)
