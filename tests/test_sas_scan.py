@@ -1,0 +1,33 @@
+"""Parallel scan of per-month files with an injected decoder."""
+
+from __future__ import annotations
+
+import os
+import tempfile
+
+import pandas as pd
+
+from starweave.sources.sas import scan_sas
+
+
+def test_files_are_scanned_in_parallel_and_typed(spark):
+    root = tempfile.mkdtemp(prefix="sas-")
+    # Made-up monthly arrival extracts; the second month lacks a column and
+    # carries byte strings, as a SAS decoder returns them.
+    pd.DataFrame({"cicid": [1.0, 2.0], "i94port": ["NYC", None], "arrdate": [20454.0, None]}
+                 ).to_pickle(os.path.join(root, "i94_jan16_sub.pkl"))
+    pd.DataFrame({"cicid": [3.0], "i94port": [b"LOS"]}
+                 ).to_pickle(os.path.join(root, "i94_feb16_sub.pkl"))
+
+    def pickle_chunks(path: str, chunksize: int):
+        import pandas
+        local = path[len("file:"):] if path.startswith("file:") else path
+        frame = pandas.read_pickle(local)
+        for start in range(0, len(frame), chunksize):
+            yield frame.iloc[start:start + chunksize]
+
+    df = scan_sas(spark, root, "cicid double, i94port string, arrdate double",
+                  reader=pickle_chunks, chunksize=1)
+    rows = sorted((r["cicid"], r["i94port"], r["arrdate"]) for r in df.collect())
+    assert rows == [(1.0, "NYC", 20454.0), (2.0, None, None), (3.0, "LOS", None)]
+    assert [f.dataType.simpleString() for f in df.schema.fields] == ["double", "string", "double"]
