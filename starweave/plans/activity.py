@@ -139,6 +139,18 @@ def listener_state_share(events: DataFrame) -> DataFrame:
                             F.try_divide(F.col("plays").cast("double"), total).alias("share"))
 
 
+def level_changes_by_week(events: DataFrame) -> DataFrame:
+    """Upgrades (free to paid) and downgrades (paid to free) per UTC week, with
+    the users who upgraded; weeks start on Monday."""
+    changes = user_level_changes(events)
+    week = F.date_trunc("week", F.timestamp_millis("change_ts")).cast("date")
+    up = (F.col("from_level") == "free") & (F.col("to_level") == "paid")
+    down = (F.col("from_level") == "paid") & (F.col("to_level") == "free")
+    return (changes.groupBy(week.alias("week_start"))
+            .agg(F.count_if(up).alias("upgrades"), F.count_if(down).alias("downgrades"),
+                 F.count_distinct(F.when(up, F.col("user_id"))).alias("upgrading_users")))
+
+
 def late_file_report(events: DataFrame) -> DataFrame:
     """Per daily log file: rows, rows of earlier days, the largest delay in whole
     days, and rows of later days."""
@@ -269,6 +281,10 @@ def run_listener_state_share(spark: SparkSession, root: str) -> DataFrame:
     return listener_state_share(_events(spark, root))
 
 
+def run_level_changes_by_week(spark: SparkSession, root: str) -> DataFrame:
+    return level_changes_by_week(_events(spark, root))
+
+
 def run_late_file_report(spark: SparkSession, root: str) -> DataFrame:
     return late_file_report(_events(spark, root))
 
@@ -367,3 +383,13 @@ s AS (SELECT unnest(string_split(trim(regexp_extract(location, ',([^,]*)$', 1)),
 SELECT state, count(*) AS plays, count(DISTINCT u) AS listeners, count(*) / t.total AS share
 FROM s, t WHERE state <> '' GROUP BY state, t.total
 """
+
+LEVEL_CHANGES_BY_WEEK_SQL = r"""
+WITH c AS (""" + USER_LEVEL_CHANGES_SQL + r""")
+SELECT CAST(date_trunc('week', make_timestamp(change_ts * 1000)) AS DATE) AS week_start,
+       count(*) FILTER (WHERE from_level = 'free' AND to_level = 'paid') AS upgrades,
+       count(*) FILTER (WHERE from_level = 'paid' AND to_level = 'free') AS downgrades,
+       count(DISTINCT CASE WHEN from_level = 'free' AND to_level = 'paid' THEN user_id END)
+         AS upgrading_users
+FROM c GROUP BY 1
+"""
