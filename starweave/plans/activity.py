@@ -151,6 +151,40 @@ def level_changes_by_week(events: DataFrame) -> DataFrame:
                  F.count_distinct(F.when(up, F.col("user_id"))).alias("upgrading_users")))
 
 
+def session_funnel(events: DataFrame) -> DataFrame:
+    """Per session level, how many sessions reach a play, then an upgrade page,
+    then a submitted upgrade, in that order within the session.
+
+    A session's level is that of its earliest row (least ts, item, level).
+    The upgrade page counts when it comes at or after the session's first play,
+    the submission when it comes at or after that upgrade page.  One
+    aggregation per session; the rare upgrade rows are then joined to one row
+    per session, so a very long session never meets its rows in one task.
+    """
+    rows = events.where(F.col("sessionId").isNotNull())
+    per = rows.groupBy("sessionId").agg(
+        F.min(F.struct("ts", "itemInSession", "level"))["level"].alias("level"),
+        F.min(F.when(F.col("page") == "NextSong", F.col("ts"))).alias("first_play"))
+    ups = (rows.where(F.col("page") == "Upgrade").select("sessionId", F.col("ts").alias("__u"))
+           .join(per.select("sessionId", "first_play"), "sessionId")
+           .where(F.col("__u") >= F.col("first_play"))
+           .groupBy("sessionId").agg(F.min("__u").alias("first_upgrade")))
+    subs = (rows.where(F.col("page") == "Submit Upgrade")
+            .select("sessionId", F.col("ts").alias("__s"))
+            .join(ups, "sessionId").where(F.col("__s") >= F.col("first_upgrade"))
+            .select("sessionId").distinct().withColumn("__done", F.lit(True)))
+    funnel = per.join(ups, "sessionId", "left").join(subs, "sessionId", "left")
+    counted = funnel.groupBy("level").agg(
+        F.count(F.lit(1)).alias("sessions"), F.count("first_play").alias("with_play"),
+        F.count("first_upgrade").alias("with_upgrade_page"),
+        F.count("__done").alias("with_upgrade"))
+    sessions = F.col("sessions").cast("double")
+    return counted.select(
+        "level", "sessions", "with_play", "with_upgrade_page", "with_upgrade",
+        F.try_divide(F.col("with_play").cast("double"), sessions).alias("play_share"),
+        F.try_divide(F.col("with_upgrade").cast("double"), sessions).alias("upgrade_share"))
+
+
 def late_file_report(events: DataFrame) -> DataFrame:
     """Per daily log file: rows, rows of earlier days, the largest delay in whole
     days, and rows of later days."""
@@ -285,6 +319,10 @@ def run_level_changes_by_week(spark: SparkSession, root: str) -> DataFrame:
     return level_changes_by_week(_events(spark, root))
 
 
+def run_session_funnel(spark: SparkSession, root: str) -> DataFrame:
+    return session_funnel(_events(spark, root))
+
+
 def run_late_file_report(spark: SparkSession, root: str) -> DataFrame:
     return late_file_report(_events(spark, root))
 
@@ -393,3 +431,21 @@ SELECT CAST(date_trunc('week', make_timestamp(change_ts * 1000)) AS DATE) AS wee
          AS upgrading_users
 FROM c GROUP BY 1
 """
+
+SESSION_FUNNEL_SQL = r"""
+WITH r AS (SELECT * FROM app_events WHERE sessionId IS NOT NULL),
+per AS (SELECT sessionId,
+               arg_min(level, (ts, itemInSession, level)) AS level,
+               min(ts) FILTER (WHERE page = 'NextSong') AS first_play
+        FROM r GROUP BY sessionId),
+ups AS (SELECT r.sessionId, min(r.ts) AS first_upgrade FROM r JOIN per USING (sessionId)
+        WHERE r.page = 'Upgrade' AND r.ts >= per.first_play GROUP BY r.sessionId),
+subs AS (SELECT DISTINCT r.sessionId FROM r JOIN ups USING (sessionId)
+         WHERE r.page = 'Submit Upgrade' AND r.ts >= ups.first_upgrade)
+SELECT per.level, count(*) AS sessions, count(per.first_play) AS with_play,
+       count(ups.first_upgrade) AS with_upgrade_page, count(subs.sessionId) AS with_upgrade,
+       count(per.first_play) / count(*) AS play_share,
+       count(subs.sessionId) / count(*) AS upgrade_share
+FROM per LEFT JOIN ups USING (sessionId) LEFT JOIN subs USING (sessionId)
+GROUP BY per.level
+"""
