@@ -164,3 +164,22 @@ def test_scheduled_job_appends_the_fact_and_replaces_dimensions(spark):
     _json_day(logs, "2026-03-02", [{**EVENT, "sessionId": None, "ts": EVENT["ts"] + 86_400_000}])
     with pytest.raises(DataQualityError, match="null_playid"):
         scheduled.run_scheduled_load(spark, logs, songs, db, loc)
+
+
+def test_delimited_lists_and_numbered_lines(spark):
+    from starweave.sources.files import numbered_lines, scan_delimited
+    root = tempfile.mkdtemp(prefix="lists-")
+    with open(f"{root}/states.csv", "w", encoding="utf-8") as f:
+        f.write("Name-Code\nNorth Land-NL\nSouth Land-SL\n")
+    with open(f"{root}/countries.tsv", "w", encoding="utf-8") as f:
+        f.write("Country\tAlpha2Code\nNamibia\tNA\nNowhere (the)\t\n")
+    with open(f"{root}/labels.txt", "w", encoding="utf-8") as f:
+        f.write("value i94cntyl\n  1 = 'ONE'\n\n  2 = 'TWO'\n")
+    states = sorted(map(tuple, scan_delimited(spark, f"{root}/states.csv", "-").collect()))
+    assert states == [("North Land", "NL"), ("South Land", "SL")]
+    countries = sorted(map(tuple, scan_delimited(spark, f"{root}/countries.tsv", "\t").collect()),
+                       key=str)
+    assert countries == [("Namibia", "NA"), ("Nowhere (the)", None)]  # 'NA' stays text
+    lines = numbered_lines(spark, f"{root}/labels.txt")
+    assert sorted(map(tuple, arrivals.parse_value_labels(lines).collect())) == [("ONE", 1)]
+    assert lines.where("line_no = 2").collect()[0]["line"] == "  1 = 'ONE'"
