@@ -330,3 +330,21 @@ def test_not_empty_and_null_checks_fail_when_they_should(spark):
     assert nulls == {"k": (2, 3, False), "v": (0, 3, True)}
     dup = duplicate_profile(full, "t").collect()[0]
     assert (dup["rows"], dup["distinct_rows"], dup["duplicate_rows"]) == (3, 2, 1)
+
+
+def test_lookups_with_explicit_keys(spark, sf0001):
+    from starweave.plans import keyed
+    from starweave.sources.tables import read_table
+    events = read_table(spark, sf0001, "app_events")
+    sessions = keyed.keyed_sessions(events)
+    some = sessions.orderBy("session_id", "item_in_session").first()
+    one = keyed.run_lookup_session_item(spark, sf0001, some["session_id"], some["item_in_session"])
+    assert [tuple(r) for r in one.collect()] == [tuple(some)]
+    assert keyed.run_lookup_session_item(spark, sf0001, -1, 0).count() == 0
+    playlist = keyed.run_lookup_user_session(spark, sf0001, 77, None).collect()
+    items = [r["item_in_session"] for r in playlist]
+    assert items == sorted(items) and len(items) == len(set(items))
+    title = keyed.keyed_song_listeners(events).first()["song_title"]
+    listeners = keyed.run_lookup_song_listeners(spark, sf0001, title)
+    assert listeners.count() >= 1 and listeners.columns == ["user_id", "user_first_name",
+                                                            "user_last_name"]
