@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starweave.llm.byte_bpe import token_bytes, token_ids
+from starweave.llm.languages import language, learn_references
+from starweave.llm.near_copies import near_copies
+from starweave.llm.quality_rules import quality_profile
 from starweave.llm.token_counts import token_count
 
 CONTEXT_TOKENS = 1024
@@ -39,3 +42,24 @@ def run_token_round_trip(spark: SparkSession, root: str) -> DataFrame:
             .select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                     F.sha2("ids", 256).alias("ids_sha256"),
                     F.sha2("decoded", 256).alias("decoded_sha256")))
+
+
+def run_near_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's fingerprint and the group of near copies it belongs to."""
+    found = near_copies(documents(spark, root), shingle_words=4, max_bits=4)
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def run_language(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's language, learned from three quarters of the labelled documents."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    docs = documents(spark, root).withColumn("held_out", F.coalesce(held_out, F.lit(False)))
+    references = learn_references(docs.where(~F.col("held_out")))
+    return (docs.select("doc_id", "held_out", language(F.col("text"), references).alias("found"))
+            .select("doc_id", "held_out", "found.*"))
+
+
+def run_quality_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Repetition counts of every document and whether the quality rules keep it."""
+    return (documents(spark, root).select("doc_id", quality_profile(F.col("text")).alias("found"))
+            .select("doc_id", "found.*"))
