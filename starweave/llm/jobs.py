@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starweave.llm.byte_bpe import token_bytes, token_ids
 from starweave.llm.languages import language, learn_references
 from starweave.llm.near_copies import near_copies
+from starweave.llm.packing import pack, token_pieces
 from starweave.llm.quality_rules import quality_profile
 from starweave.llm.token_counts import token_count
 
@@ -63,3 +64,20 @@ def run_quality_rules(spark: SparkSession, root: str) -> DataFrame:
     """Repetition counts of every document and whether the quality rules keep it."""
     return (documents(spark, root).select("doc_id", quality_profile(F.col("text")).alias("found"))
             .select("doc_id", "found.*"))
+
+
+def packed_pieces(documents: DataFrame) -> DataFrame:
+    """Every document's token pieces, with their places in sequences of one context."""
+    end_of_text = 2
+    pieces = token_pieces(F.col("text"), tokenizer_file("byte_bpe_50k.json"), end_of_text,
+                          CONTEXT_TOKENS)
+    cut = (documents.select("doc_id", F.posexplode(pieces).alias("piece", "cut"))
+           .select("doc_id", "piece", "cut.start",
+                   (F.octet_length("cut.ids") / 4).cast("long").alias("length"),
+                   F.crc32("cut.ids").alias("ids_crc32")))
+    return pack(cut, capacity=CONTEXT_TOKENS)
+
+
+def run_packing(spark: SparkSession, root: str) -> DataFrame:
+    """All documents packed into training sequences."""
+    return packed_pieces(documents(spark, root))
