@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 
 from starweave.llm.pretokens import WordCache, split_pretokens, split_words
 
-_LEAF_BITS = 8
-
 
 class RankQueue:
     """Positions waiting for a merge, in a bucket per merge rank.
@@ -27,28 +25,25 @@ class RankQueue:
 
     def __init__(self, ranks: int):
         self.top = 0
-        self.groups = [0] * ((ranks >> _LEAF_BITS) + 1)
+        self.groups = [0] * ((ranks >> 8) + 1)
         self.buckets: dict[int, list[int]] = {}
 
     def push(self, rank: int, position: int) -> None:
-        bucket = self.buckets.get(rank)
-        if bucket is None:
-            self.buckets[rank] = [position]
-            group = rank >> _LEAF_BITS
-            self.groups[group] |= 1 << (rank & 255)
-            self.top |= 1 << group
-        else:
-            bucket.append(position)
-
-    def pop_rank(self) -> tuple[int, list[int]]:
+        if rank in self.buckets:
+            self.buckets[rank].append(position)
+            return
+        self.buckets[rank] = [position]
+        self.groups[rank >> 8] |= 1 << (rank & 255)
+        self.top |= 1 << (rank >> 8)
+
+    def pop(self) -> tuple[int, list[int]]:
         """The lowest rank that has positions, and all of them; call only if top is set."""
         group = (self.top & -self.top).bit_length() - 1
         bits = self.groups[group]
-        low = bits & -bits
-        rank = group << _LEAF_BITS | low.bit_length() - 1
-        self.groups[group] = bits ^ low
-        if bits == low:
-            self.top ^= 1 << group
+        rest = self.groups[group] = bits & bits - 1
+        if not rest:
+            self.top &= self.top - 1
+        rank = (group << 8) + (bits ^ rest).bit_length() - 1
         return rank, self.buckets.pop(rank)
 
 
@@ -70,44 +65,51 @@ class ByteEncoder:
 
     def encode_piece(self, piece: bytes) -> array:
         """Ids of one piece of the split pattern."""
-        ranks = self.ranks
-        whole = ranks.get(piece)
+        get = self.ranks.get
+        whole = get(piece)
         if whole is not None:
-            return array("I", [whole])
+            return array("I", (whole,))
         size, queue = len(piece), self.queue
-        end = list(range(1, size + 1))  # of the symbol that starts here; 0 once merged away
-        start = list(range(-1, size))  # of the symbol that ends before this one
-        push, get = queue.push, ranks.get
+        push, pop = queue.push, queue.pop
+        ends = list(range(1, size + 1))  # of the symbol that starts here; 0 once merged away
+        starts = list(range(-1, size))  # of the symbol that ends before this one
         for at in range(size - 1):
-            if (rank := get(piece[at:at + 2])) is not None:
+            rank = get(piece[at:at + 2])
+            if rank is not None:
                 push(rank, at)
         while queue.top:
-            rank, positions = queue.pop_rank()
-            positions.sort()
+            rank, positions = pop()
+            if len(positions) > 1:
+                positions.sort()
             for at in positions:
-                right = end[at]
-                if not right or right >= size:
+                middle = ends[at]
+                if not middle or middle == size:
                     continue
-                stop = end[right]
-                if get(piece[at:stop]) != rank:
+                end = ends[middle]
+                if get(piece[at:end]) != rank:
                     continue
-                end[at], end[right] = stop, 0
-                if stop < size:
-                    start[stop] = at
-                    if (new := get(piece[at:end[stop]])) is not None:
+                ends[at], ends[middle] = end, 0
+                if end < size:
+                    starts[end] = at
+                    new = get(piece[at:ends[end]])
+                    if new is not None:
                         push(new, at)
-                before = start[at]
-                if before >= 0 and (new := get(piece[before:stop])) is not None:
-                    push(new, before)
+                before = starts[at]
+                if before >= 0:
+                    new = get(piece[before:end])
+                    if new is not None:
+                        push(new, before)
         ids, at = array("I"), 0
         while at < size:
-            ids.append(ranks[piece[at:end[at]]])
-            at = end[at]
+            ids.append(get(piece[at:ends[at]]))
+            at = ends[at]
         return ids
 
     def _encode_word(self, word: str) -> bytes:
-        return b"".join(self.encode_piece(p.encode("utf-8", "replace")).tobytes()
-                        for p in split_pretokens(word))
+        pieces = split_pretokens(word)
+        if len(pieces) == 1:
+            return self.encode_piece(word.encode("utf-8", "replace")).tobytes()
+        return b"".join(self.words.of(pieces))
 
     def encode(self, text: str) -> bytes:
         """Ids of a text as unsigned 32-bit integers (little-endian)."""
@@ -143,7 +145,8 @@ def token_ids(text: Column, rank_file: str) -> Column:
         table = encoder(rank_file)
         return pd.Series([table.encode(t) if t else b"" for t in texts], dtype=object)
 
-    return encode(text)
+    # Nondeterministic: ids that are used twice would else be computed twice.
+    return encode.asNondeterministic()(text)
 
 
 def token_bytes(ids: Column, rank_file: str) -> Column:

@@ -57,7 +57,7 @@ class WordCache(dict):
     then are kept.  A dropped word is computed again, so no result depends on it.
     """
 
-    def __init__(self, compute: Callable[[str], object], limit: int = 250_000,
+    def __init__(self, compute: Callable[[str], object], limit: int = 400_000,
                  longest: int = 64):
         super().__init__()
         self.compute, self.limit, self.longest = compute, limit, longest

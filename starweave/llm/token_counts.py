@@ -45,7 +45,6 @@ class MergeCounter:
             self.merges.setdefault((symbols[left], symbols[right]), (rank, joined))
         added = [t["content"] for t in vocabulary.get("added_tokens") or []]
         self.added = re.compile("|".join(map(re.escape, added))) if added else None
-        self.pieces = WordCache(self.count_piece)
         self.words = WordCache(self._count_word)
 
     def count_piece(self, piece: str) -> int:
@@ -84,7 +83,7 @@ class MergeCounter:
 
     def _count_word(self, word: str) -> int:
         pieces = split_pretokens(word)
-        return self.count_piece(word) if len(pieces) == 1 else sum(self.pieces.of(pieces))
+        return self.count_piece(word) if len(pieces) == 1 else sum(self.words.of(pieces))
 
     def count(self, text: str) -> int:
         """Tokens of a text; an added token's own string counts as one token."""
