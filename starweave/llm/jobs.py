@@ -13,6 +13,7 @@ from starweave.llm.near_copies import near_copies
 from starweave.llm.packing import pack, token_pieces
 from starweave.llm.quality_rules import quality_profile
 from starweave.llm.token_counts import token_count
+from starweave.llm.vector_search import top_products, usable
 
 CONTEXT_TOKENS = 1024
 
@@ -81,3 +82,11 @@ def packed_pieces(documents: DataFrame) -> DataFrame:
 def run_packing(spark: SparkSession, root: str) -> DataFrame:
     """All documents packed into training sequences."""
     return packed_pieces(documents(spark, root))
+
+
+def run_vector_search(spark: SparkSession, root: str) -> DataFrame:
+    """The ten highest inner products of every hundredth vector with all others."""
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024))
+    vectors = (spark.read.parquet(f"{root}/embeddings.parquet").where(usable(F.col("embedding")))
+               .select(F.col("vec_id").alias("id"), whole.alias("vector")))
+    return top_products(vectors.where(F.col("id") % 100 == 0), vectors, k=10)
