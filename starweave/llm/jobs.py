@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +12,10 @@ from starweave.llm.byte_bpe import token_bytes, token_ids
 from starweave.llm.languages import language, learn_references
 from starweave.llm.near_copies import near_copies
 from starweave.llm.packing import pack, token_pieces
+from starweave.llm.quality_model import learn_quality, quality
 from starweave.llm.quality_rules import quality_profile
 from starweave.llm.token_counts import token_count
+from starweave.llm.toxicity import learn_toxicity, toxicity
 from starweave.llm.vector_search import top_products, usable
 
 CONTEXT_TOKENS = 1024
@@ -90,3 +93,25 @@ def run_vector_search(spark: SparkSession, root: str) -> DataFrame:
     vectors = (spark.read.parquet(f"{root}/embeddings.parquet").where(usable(F.col("embedding")))
                .select(F.col("vec_id").alias("id"), whole.alias("vector")))
     return top_products(vectors.where(F.col("id") % 100 == 0), vectors, k=10)
+
+
+def scored(spark: SparkSession, root: str, learn: Callable, score: Callable,
+           threshold: float) -> DataFrame:
+    """Every document's score by a model learned from four fifths of the labelled ones."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labels = spark.read.parquet(f"{root}/labels.parquet").where(~held_out)
+    docs = documents(spark, root)
+    model = learn(docs, labels)
+    return (docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"),
+                        score(F.col("text"), model).alias("score"))
+            .withColumn("predicted", (F.col("score") >= threshold).cast("int")))
+
+
+def run_quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's quality; 0.3 parts good from bad, as good ones are to be kept."""
+    return scored(spark, root, learn_quality, quality, 0.3)
+
+
+def run_toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's toxicity."""
+    return scored(spark, root, learn_toxicity, toxicity, 0.5)
