@@ -12,6 +12,7 @@ from starweave.llm.byte_bpe import token_bytes, token_ids
 from starweave.llm.languages import language, learn_references
 from starweave.llm.near_copies import near_copies
 from starweave.llm.packing import pack, token_pieces
+from starweave.llm.page_text import main_texts
 from starweave.llm.quality_model import learn_quality, quality
 from starweave.llm.quality_rules import quality_profile
 from starweave.llm.token_counts import token_count
@@ -115,3 +116,9 @@ def run_quality_scores(spark: SparkSession, root: str) -> DataFrame:
 def run_toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """Every document's toxicity."""
     return scored(spark, root, learn_toxicity, toxicity, 0.5)
+
+
+def run_page_text(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page and its length in characters."""
+    return (main_texts(spark.read.parquet(f"{root}/pages.parquet"))
+            .withColumn("n_chars", F.char_length("text").cast("long")))
