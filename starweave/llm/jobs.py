@@ -27,7 +27,13 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def send_few_rows(spark: SparkSession) -> None:
+    """Let Spark pass 1,000 rows at a time to Python, as texts are long and memory is not."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+
+
 def documents(spark: SparkSession, root: str) -> DataFrame:
+    send_few_rows(spark)
     return spark.read.parquet(f"{root}/documents.parquet")
 
 

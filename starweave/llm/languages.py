@@ -16,9 +16,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 UNDETERMINED = "und"
-SAMPLE_TEXTS = 96  # labelled texts per language
+SAMPLE_TEXTS = 48  # labelled texts per language
 SAMPLE_CHARS = 600  # that each of them gives to the reference
 STRETCH = 2048  # letters that are parsed on their own, so that long texts run in parallel
+BLOCK_CHARS = 4_000_000  # of texts that are parsed together
 
 
 def learn_references(documents: DataFrame, text: str = "text", lang: str = "lang",
@@ -85,29 +86,25 @@ class CrossParser:
         # Symbol 0: a letter no reference has; 1: anything between words; then the letters.
         symbol = {c: i for i, c in enumerate(letters, 2)}
         self.width = len(letters) + 2
-        self.symbols = np.zeros(0x110000, "i4")
+        self.symbols = np.zeros(0x110000, np.min_scalar_type(self.width))
         for code in range(0x110000):
             char = chr(code)
             self.symbols[code] = symbol.get(char.lower(), 0) if char.isalpha() else 1
-        tables, self.roots = [], []
-        self.log_sizes = np.ones(len(self.languages))
-        offset = 0
-        for k, language in enumerate(self.languages):
-            encoded = self.encode(references[language])
-            edges = suffix_automaton(encoded.tolist())
-            self.log_sizes[k] = np.log2(len(encoded) + 2)
-            # An entry is twice the next state's place in the table, plus 1 if a phrase begins.
-            begin = np.full(self.width, offset * 2 + 1, "i8")
+        encoded = [self.encode(references[k]) for k in self.languages]
+        self.log_sizes = np.log2([len(e) + 2 for e in encoded])
+        automata = [suffix_automaton(e.tolist()) for e in encoded]
+        sizes = [len(edges) * self.width for edges in automata]
+        self.roots = [sum(sizes[:k]) for k in range(len(sizes))]
+        # An entry is twice the next state's place in the table, plus 1 if a phrase begins.
+        self.table = np.empty(sum(sizes), "i4" if sum(sizes) < 2**30 else "i8")
+        for root, size, edges in zip(self.roots, sizes, automata):
+            table = self.table[root:root + size].reshape(-1, self.width)
+            table[:] = root * 2 + 1
             for s, to in edges[0].items():
-                begin[s] = (offset + to * self.width) * 2 + 1
-            table = np.tile(begin, (len(edges), 1))
+                table[:, s] = (root + to * self.width) * 2 + 1
             for state, onward in enumerate(edges[1:], 1):
                 for s, to in onward.items():
-                    table[state, s] = (offset + to * self.width) * 2
-            tables.append(table.ravel())
-            self.roots.append(offset)
-            offset += table.size
-        self.table = np.concatenate(tables).astype("i4" if offset < 2**30 else "i8")
+                    table[state, s] = (root + to * self.width) * 2
 
     def encode(self, text: str) -> np.ndarray:
         """Symbols of a text, with one separator between words and none at the ends."""
@@ -121,7 +118,7 @@ class CrossParser:
     def phrases(self, texts: list[np.ndarray]) -> np.ndarray:
         """Phrases of each text (rows) under each language (columns)."""
         counts = np.zeros((len(texts), len(self.languages)), "i8")
-        joined = np.concatenate([*texts, np.zeros(0, "i4")])
+        joined = np.concatenate([*texts, np.zeros(0, self.symbols.dtype)])
         sizes = np.array([len(t) for t in texts], "i8")
         parts = -(-sizes // STRETCH)
         owner = np.repeat(np.arange(len(texts)), parts)
@@ -139,12 +136,22 @@ class CrossParser:
                 entry = self.table[state[:n] + joined[start[:n] + step]]
                 found[:n] += entry & 1
                 state[:n] = entry >> 1
-            # The first letter finds the root's own entries, which begin a phrase.
             np.add.at(counts[:, k], owner, found)
         return counts
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
-        encoded = [self.encode(t) if t else np.zeros(0, "i4") for t in texts]
+        """Language and score of each text."""
+        names: list[str] = []
+        scores = [np.zeros(0)]
+        blocks = np.cumsum([len(t or "") for t in texts]) // BLOCK_CHARS
+        for rows in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(blocks)) + 1):
+            found, score = self.predict_block([texts[i] for i in rows])
+            names += found
+            scores.append(score)
+        return names, np.concatenate(scores)
+
+    def predict_block(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
+        encoded = [self.encode(t or "") for t in texts]
         lettered = np.array([bool((e != 1).any()) for e in encoded], bool)
         entropy = self.phrases(encoded) * self.log_sizes
         best = entropy.argmin(axis=1)
