@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starweave import session
-from starweave.llm.jobs import packed_pieces
+from starweave.llm.jobs import packed_pieces, send_few_rows
 from starweave.llm.languages import UNDETERMINED, language, learn_references
 from starweave.llm.near_copies import near_copies
 from starweave.llm.quality_rules import quality_profile
@@ -19,12 +19,14 @@ from starweave.llm.quality_rules import quality_profile
 
 def with_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents written in a language; those that are empty or have no letter go."""
+    send_few_rows(spark)
     found = language(F.col("text"), learn_references(docs))
     return docs.where(found["lang_pred"] != UNDETERMINED)
 
 
 def of_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
+    send_few_rows(spark)
     return docs.where(quality_profile(F.col("text"))["kept"])
 
 
@@ -34,6 +36,7 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     Rows are told apart by their whole contents, so rows that share a doc_id are
     judged separately and of equal rows one stays.
     """
+    send_few_rows(spark)
     rows = docs.withColumn("_row", F.struct("doc_id", F.xxhash64(*docs.columns)))
     groups = near_copies(rows, id_column="_row", shingle_words=4, max_bits=4)
     first = groups.where(F.col("_row") == F.col("component_id")).select("_row").distinct()
@@ -42,6 +45,7 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def in_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents' tokens packed into training sequences, one row per piece."""
+    send_few_rows(spark)
     return packed_pieces(docs)
 
 
