@@ -78,25 +78,19 @@ def truncate_to_int(x: ColumnOrName) -> Column:
     return _col(x).try_cast("int")
 
 
-def truncate_to_long(x: ColumnOrName) -> Column:
-    """A double truncated toward zero to bigint; NULL or out of range gives NULL."""
-    return _col(x).try_cast("bigint")
-
-
-def whole_decimal(x: ColumnOrName) -> Column:
-    """A double truncated toward zero and typed decimal(18,0).
-
-    Spark's decimal cast rounds, so the fraction is dropped first.
-    """
-    # Through decimal(38,6) (text in exponent form included), then the integral
-    # part, which fits decimal(18,0) exactly.
-    d = _col(x).try_cast("decimal(38,6)")
-    return F.when(d >= 0, F.floor(d)).otherwise(F.ceil(d)).try_cast("decimal(18,0)")
+def whole_decimal(x: ColumnOrName, rounded: bool = False) -> Column:
+    """A number, or its text, as a whole decimal(18,0): truncated toward zero, or with
+    ``rounded`` the nearest whole number, halves away from zero."""
+    number = _col(x).try_cast("double")
+    if rounded:
+        # Through text, so that a half is one in the number as written.
+        return number.cast("string").try_cast("decimal(38,18)").try_cast("decimal(18,0)")
+    return number.try_cast("bigint").try_cast("decimal(18,0)")
 
 
 def text_to_long(x: ColumnOrName) -> Column:
     """Decimal text (``'1.5E+12'``, ``'42'``) to bigint, truncating; bad text gives NULL."""
-    d = _col(x).try_cast("decimal(38,6)")
+    d = _col(x).try_cast("decimal(38,18)")
     return F.when(d >= 0, F.floor(d)).otherwise(F.ceil(d)).try_cast("bigint")
 
 
@@ -138,11 +132,6 @@ def divide_as(a: ColumnOrName, b: ColumnOrName, type_name: str) -> Column:
     return F.try_divide(_col(a).cast("double"), _col(b).cast("double")).try_cast(type_name)
 
 
-def value_if(cond: Column, value: ColumnOrName, default=None) -> Column:
-    """``value`` where ``cond`` holds, else ``default`` (NULL unless given)."""
-    return F.when(cond, _col(value)).otherwise(F.lit(default))
-
-
 def strip_label(text: ColumnOrName) -> Column:
     """Strip a quoted label: blanks, then ';', then blanks, then single quotes, then blanks."""
     t = _col(text)

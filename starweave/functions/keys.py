@@ -7,6 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starweave.session import checkpoint_root
+
+COPY_BLOCK = 1_000_000  # numbers made at a time for a row that is repeated
+
 
 def key_hash(session_id: Column, start_time: Column) -> Column:
     """Lower-case hex MD5 of the session id's decimal text followed by the time
@@ -36,10 +40,11 @@ def key_identity(df: DataFrame, order: Sequence[Column], levels: Sequence[Column
     * each bucket's offset is a running sum of the counts of the buckets
       before it, computed level by level (the coarsest level has one row per
       bucket, e.g. one per day, so its running sum is small);
-    * copies get consecutive numbers, generated from their one row (no task
-      ever buffers or sorts them).
+    * copies get consecutive numbers, generated from their one row in blocks of
+      a million (no task ever buffers or sorts them).
 
-    Rows that are equal in every column take their numbers in any order.
+    The ranked rows are written to the checkpoint folder once; counts, offsets and
+    the result are read from there.  Rows that are equal in every column take their numbers in any order.
     """
     if not levels:
         raise ValueError("key_identity needs at least one bucketing level")
@@ -49,7 +54,8 @@ def key_identity(df: DataFrame, order: Sequence[Column], levels: Sequence[Column
               .groupBy(*keys, *cols).agg(F.count(F.lit(1)).alias("__w")))
     running = (Window.partitionBy(*keys).orderBy(*order)
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    ranked = copies.withColumn("__cw", F.sum("__w").over(running))
+    checkpoint_root(df.sparkSession)
+    ranked = copies.withColumn("__cw", F.sum("__w").over(running)).checkpoint()
 
     # Offsets: rows in all earlier buckets.  Start at the coarsest level.
     counts = ranked.groupBy(*keys).agg(F.max("__cw").alias("__n"))
@@ -66,11 +72,11 @@ def key_identity(df: DataFrame, order: Sequence[Column], levels: Sequence[Column
         offsets = (local.join(offsets, parent)
                    .select(*here, (F.col("__off") + F.col("__loc")).alias("__off")))
 
-    first = F.col("__off") + F.col("__cw") - F.col("__w") + F.lit(start)
+    first = (F.col("__off") + F.col("__cw") - F.col("__w") + F.lit(start)).cast("bigint")
     placed = ranked.join(offsets, keys).select(*cols, first.alias("__first"), "__w")
 
-    # Copies get consecutive numbers, generated as a stream in the task that
-    # holds their collapsed row.
-    ids = F.sequence(F.col("__first").cast("bigint"),
-                     (F.col("__first") + F.col("__w") - 1).cast("bigint"))
-    return placed.select(*cols, F.explode(ids).alias(name))
+    last = F.col("__first") + F.col("__w") - 1
+    blocks = placed.select(*cols, last.alias("__last"), F.explode(
+        F.sequence("__first", last, F.lit(COPY_BLOCK).cast("bigint"))).alias("__from"))
+    ids = F.sequence("__from", F.least(F.col("__from") + (COPY_BLOCK - 1), "__last"))
+    return blocks.select(*cols, F.explode(ids).alias(name))

@@ -23,18 +23,6 @@ def normalize_column_name(name: str) -> str:
     return _NOT_KEPT.sub("", titled)
 
 
-def normalize_columns(df: DataFrame) -> DataFrame:
-    """Rename every column by :func:`normalize_column_name`; two columns that
-    would share a name raise instead of silently colliding."""
-    names = [normalize_column_name(c) for c in df.columns]
-    seen: dict[str, str] = {}
-    for old, new in zip(df.columns, names):
-        if new in seen:
-            raise ValueError(f"columns {seen[new]!r} and {old!r} both normalise to {new!r}")
-        seen[new] = old
-    return df.toDF(*names)
-
-
 NAME_REPORT_SCHEMA = StructType([
     StructField("table", StringType(), False),
     StructField("original", StringType(), False),
@@ -54,22 +42,6 @@ def column_name_report(spark: SparkSession, tables: Mapping[str, DataFrame]) ->
     return spark.createDataFrame(rows, NAME_REPORT_SCHEMA)
 
 
-def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Cast the listed columns in one projection; names absent from ``df`` are skipped.
-
-    Uses ``try_cast``: text that does not parse as the target type gives NULL.
-    """
-    present = {c: F.col(c).try_cast(t) for c, t in types.items() if c in df.columns}
-    return df.withColumns(present)
-
-
-def replace_values(df: DataFrame, column: str, mapping: Mapping[str, str]) -> DataFrame:
-    """Replace exact values of ``column``; other values pass through."""
-    if not mapping:
-        return df
-    return df.replace(dict(mapping), subset=[column])
-
-
 def replace_from_table(df: DataFrame, column: str, pairs: DataFrame,
                        source: str = "source_name", target: str = "target_name") -> DataFrame:
     """Replace exact values of ``column`` found in ``pairs[source]`` by ``pairs[target]``.
@@ -92,8 +64,3 @@ def null_outside_domain(df: DataFrame, column: str, domain: DataFrame,
     return (df.join(keys, df[column] == keys["__dom"], "left")
             .withColumn(column, F.when(F.col("__dom").isNotNull(), F.col(column)))
             .drop("__dom"))
-
-
-def drop_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Remove unneeded columns; absent names are ignored."""
-    return df.drop(*columns)

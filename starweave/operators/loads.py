@@ -154,15 +154,20 @@ def stage_table(df: DataFrame, table: str, spec: TableSpec, by: str = "name",
     conform_to_table(df, spec, by=by).write.insertInto(table, overwrite=not append)
 
 
-def load_fact(df: DataFrame, table: str, spec: TableSpec) -> None:
-    """Append a query result to a fact table; a rerun appends the rows again."""
-    load_table(df, table, spec, "append-only")
+def query_result(query: DataFrame | str) -> DataFrame:
+    """A query given as a DataFrame or as the text of a SELECT."""
+    return SparkSession.active().sql(query) if isinstance(query, str) else query
 
 
-def load_dimension(df: DataFrame, table: str, spec: TableSpec,
+def load_fact(query: DataFrame | str, table: str, spec: TableSpec) -> None:
+    """Append a query's result to a fact table; a rerun appends the rows again."""
+    load_table(query_result(query), table, spec, "append-only")
+
+
+def load_dimension(query: DataFrame | str, table: str, spec: TableSpec,
                    mode: str = "delete-load") -> None:
-    """Load a dimension, replacing its contents by default."""
-    load_table(df, table, spec, mode)
+    """Load a dimension from a query, replacing its contents by default."""
+    load_table(query_result(query), table, spec, mode)
 
 
 def load_fanout(df: DataFrame, targets: Mapping[str, Callable[[DataFrame], DataFrame]],
@@ -200,17 +205,6 @@ COUNT_SCHEMA = StructType([StructField("table_name", StringType(), False),
                            StructField("row_count", LongType(), False)])
 
 
-def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One ``(table_name, row_count)`` row per table, each a distributed count."""
-    parts = [df.agg(F.count(F.lit(1)).alias("row_count"))
-             .select(F.lit(name).alias("table_name"), "row_count")
-             for name, df in tables.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 def count_report(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
     """A ``(table_name, row_count)`` report from one distributed count per table;
     only the counts reach the driver."""

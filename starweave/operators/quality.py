@@ -89,7 +89,7 @@ def check_scalar(spark: SparkSession, rules: Sequence[ScalarRule]) -> DataFrame:
 def raise_on_failure(report: DataFrame, what: str = "data quality") -> DataFrame:
     """Raise :class:`DataQualityError` if any report row did not pass; else return it."""
     failed = []
-    for r in report.where(~F.col("passed")).limit(50).collect():
+    for r in report.where(~F.col("passed")).collect():
         d = r.asDict()
         failed.append(d.get("check") or d.get("reference") or d)
     if failed:
@@ -192,7 +192,8 @@ def constraint_report(tables: Mapping[str, tuple[DataFrame, TableSpec]]) -> Data
     """Declared rules of each table, counted in one pass per table.
 
     ``not_null`` and ``max_length_<n>`` (characters) are blocking; primary-key
-    uniqueness counts rows beyond the first per key value and is not blocking,
+    uniqueness counts rows beyond the first per key value, NULL being one value as in
+    GROUP BY, and is not blocking,
     because the storage does not enforce it.
     """
     parts = []

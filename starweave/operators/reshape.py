@@ -1,4 +1,4 @@
-"""Aggregations and reshaping: per-key maxima, means, roll-ups, pivots and upserts.
+"""Aggregations and reshaping: per-key maxima, pivots and upserts.
 
 Every aggregation here is an ordinary ``groupBy().agg()``, so Spark combines
 partial results map-side before the shuffle and a hot key never has to sit in
@@ -12,10 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Pivot columns come from the data; this many distinct categories would make an
-# unreasonably wide table and most likely means the wrong column was chosen.
-MAX_PIVOT_VALUES = 1000
-
 
 def collapse_by_max(df: DataFrame, key: str | Sequence[str],
                     columns: Sequence[str]) -> DataFrame:
@@ -31,47 +27,13 @@ def collapse_by_max(df: DataFrame, key: str | Sequence[str],
     return df.filter(cond).groupBy(*keys).agg(*[F.max(c).alias(c) for c in columns])
 
 
-def group_mean(df: DataFrame, keys: Sequence[str], measure: str,
-               carry: Sequence[str] = (), alias: str | None = None) -> DataFrame:
-    """Mean of ``measure`` per group; ``carry`` columns come from the group's row
-    least in the order of ``carry`` (NULL least), so the choice is repeatable."""
-    aggs = [F.avg(measure).alias(alias or measure)]
-    if carry:
-        aggs.append(F.min(F.struct(*carry)).alias("__carry"))
-    out = df.groupBy(*keys).agg(*aggs)
-    if carry:
-        out = out.select(*keys, alias or measure, *[F.col("__carry")[c].alias(c) for c in carry])
-    return out
-
-
-def mean_of_means(df: DataFrame, fine: Sequence[str], coarse: Sequence[str],
-                  measure: str) -> DataFrame:
-    """Unweighted mean of per-``fine`` means at the ``coarse`` level."""
-    fine_means = df.groupBy(*coarse, *[c for c in fine if c not in coarse]).agg(
-        F.avg(measure).alias(measure))
-    return fine_means.groupBy(*coarse).agg(F.avg(measure).alias(measure))
-
-
-def group_sum(df: DataFrame, keys: Sequence[str], columns: Sequence[str],
-              cast: str | None = None) -> DataFrame:
-    """Sum each listed column to the ``keys`` level (NULLs skipped; all NULL gives NULL)."""
-    def total(c: str) -> Column:
-        s = F.sum(c)
-        return (s.cast(cast) if cast else s).alias(c)
-    return df.groupBy(*keys).agg(*[total(c) for c in columns])
-
-
 def pivot_values(df: DataFrame, category: str) -> list:
     """The sorted distinct non-NULL values of a category column.
 
-    They become output columns, so they are collected; more than
-    :data:`MAX_PIVOT_VALUES` raises rather than building a table that wide.
+    They become output columns, so all of them are collected.
     """
-    values = [r[0] for r in df.select(category).where(F.col(category).isNotNull())
-              .distinct().limit(MAX_PIVOT_VALUES + 1).collect()]
-    if len(values) > MAX_PIVOT_VALUES:
-        raise ValueError(f"{category} has more than {MAX_PIVOT_VALUES} distinct values")
-    return sorted(values)
+    values = df.select(category).where(F.col(category).isNotNull()).distinct().collect()
+    return sorted(r[0] for r in values)
 
 
 def pivot_max(category: str, value: str, values: Sequence, name_of=lambda v: str(v),

@@ -39,11 +39,6 @@ TEMPERATURE_OVERRIDES = "temperature_countries"
 # First date kept from the temperature series.
 TEMPERATURE_SINCE = "1993-01-01"
 
-# Raw arrival columns the fact does not use.
-UNUSED_ARRIVAL_COLUMNS = ("i94yr", "i94mon", "count", "dtadfile", "visapost", "occup",
-                          "entdepa", "entdepd", "entdepu", "matflag", "dtaddto", "insnum",
-                          "admnum")
-
 # Names of the star's tables under the output root.
 STAR_TABLES = ("immigration", "date", "us_state", "country")
 
@@ -118,7 +113,7 @@ def country_crosswalk(countries: DataFrame, labels: DataFrame, overrides: DataFr
     counted = out.groupBy("country", "alpha3").agg(
         F.count("i94_code").alias("__n"), F.min("i94_code").alias("__code"))
     if on_ambiguous == "error":
-        bad = counted.where(F.col("__n") > 1).limit(5).collect()
+        bad = counted.where(F.col("__n") > 1).collect()
         if bad:
             raise ValueError(f"countries matching several labels: {[r['country'] for r in bad]}")
         return out
@@ -140,7 +135,7 @@ def clean_arrivals(raw: DataFrame, crosswalk: DataFrame, states: DataFrame) -> D
     """
     cw = F.broadcast(crosswalk.where(F.col("i94_code").isNotNull())
                      .select("i94_code", "alpha3"))
-    r = raw.drop(*UNUSED_ARRIVAL_COLUMNS).select(
+    r = raw.select(
         truncate_to_int("cicid").alias("Id"),
         truncate_to_int("i94cit").alias("__cit"), truncate_to_int("i94res").alias("__res"),
         F.col("i94port").alias("PortOfArrival"),
@@ -204,8 +199,7 @@ def city_temperature_means(readings: DataFrame, countries: DataFrame,
     codes = F.broadcast(countries.select(F.col("Country").alias("__cname"),
                                          F.col("Alpha3Code").alias("__code"))
                         .dropDuplicates(["__cname"]))
-    temp = F.col("AverageTemperature").try_cast("decimal(38,6)")
-    whole = F.when(temp >= 0, F.floor(temp)).otherwise(F.ceil(temp)).try_cast("int")
+    whole = truncate_to_int(F.col("AverageTemperature").try_cast("double"))
     rows = (fixed.select("City", "Latitude", "Longitude", F.col("Country").alias("CountryName"),
                          whole.alias("__t"), parse_iso_date("dt").alias("__dt"))
             .where(F.col("__t").isNotNull() & (F.col("__dt") >= F.lit(since).cast("date"))))
@@ -548,8 +542,8 @@ def run_profile_duplicate_rows(spark: SparkSession, root: str) -> DataFrame:
 def run_normalize_column_names(spark: SparkSession, root: str) -> DataFrame:
     sw_session.configure(spark)
     return column_name_report(spark, {
-        "city_demographics": read_table(spark, root, "city_demographics"),
-        "temperature_readings": read_table(spark, root, "temperature_readings")})
+        name: scan_parquet(spark, f"{root}/{name}.parquet")
+        for name in ("city_demographics", "temperature_readings")})
 
 
 def airport_preview(airports: DataFrame, n: int = 5) -> DataFrame:
@@ -586,13 +580,13 @@ def read_raw_files(spark: SparkSession, paths: Mapping[str, str]) -> dict[str, D
 
 
 def run_arrivals_load(spark: SparkSession, paths: Mapping[str, str], out: str) -> DataFrame:
-    """Profile the sources, build the star, write its four tables under ``out``
+    """Build the star, write its four tables and the sources' profile under ``out``
     (replacing them), then check: every table has rows and every fact state is
     in the state dimension.  Raises after the checks if either fails; returns
     ``(table_name, row_count)`` per written table."""
     sw_session.configure(spark)
     raw = read_raw_files(spark, paths)
-    profile_sources(raw).collect()
+    loads.write_parquet(profile_sources(raw), f"{out}/source_profile")
     star = Star(raw)
     for name, df in star.tables().items():
         loads.write_parquet(df, f"{out}/{name}")

@@ -176,38 +176,38 @@ def run_keyed_song_listeners(spark: SparkSession, root: str) -> DataFrame:
 
 def run_lookup_session_item(spark: SparkSession, root: str, session_id: int | None = None,
                             item: int | None = None) -> DataFrame:
-    """Look up one play; by default the earliest keyed play."""
+    """Look up one play; by default the earliest keyed play.
+
+    The log is filtered by the key before it is grouped.
+    """
     events = _events(spark, root)
-    sessions = keyed_sessions(events)
-    if session_id is not None and item is not None:
-        return lookup_session_item(sessions, session_id, item)
-    return sessions.join(earliest_play_key(events), ["session_id", "item_in_session"],
-                         "left_semi")
+    if session_id is None or item is None:
+        first = earliest_play_key(events).first()
+        session_id, item = first or (None, None)
+    return keyed_sessions(events.where((F.col("sessionId") == F.lit(session_id))
+                                       & (F.col("itemInSession") == F.lit(item))))
 
 
 def run_lookup_user_session(spark: SparkSession, root: str, user_id: int = 77,
                             session_id: int | None = None) -> DataFrame:
     """A user's playlist; by default user 77's first session."""
-    table = keyed_user_sessions(_events(spark, root))
-    if session_id is not None:
-        return lookup_user_session(table, user_id, session_id)
-    first = (table.where(F.col("user_id") == F.lit(user_id))
-             .agg(F.min("session_id").alias("session_id")))
-    return (table.where(F.col("user_id") == F.lit(user_id))
-            .join(first, "session_id", "left_semi")
-            .select("item_in_session", "artist", "song_title", "user_first_name",
-                    "user_last_name")
-            .orderBy("item_in_session"))
+    events = _events(spark, root).where(F.col("userId").try_cast("int") == F.lit(user_id))
+    if session_id is None:
+        session_id = keyed_user_sessions(events).agg(F.min("session_id")).first()[0]
+    return lookup_user_session(
+        keyed_user_sessions(events.where(F.col("sessionId") == F.lit(session_id))),
+        user_id, session_id)
 
 
 def run_lookup_song_listeners(spark: SparkSession, root: str,
                               title: str | None = None) -> DataFrame:
     """Listeners of a title; by default the title with the most listeners."""
-    table = keyed_song_listeners(_events(spark, root))
-    if title is not None:
-        return lookup_song_listeners(table, title)
-    return (table.join(most_listened_title(table), "song_title", "left_semi")
-            .select("user_id", "user_first_name", "user_last_name"))
+    events = _events(spark, root)
+    if title is None:
+        first = most_listened_title(keyed_song_listeners(events)).first()
+        title = first and first[0]
+    return lookup_song_listeners(keyed_song_listeners(events.where(F.col("song") == F.lit(title))),
+                                 title)
 
 
 def run_export_plays_csv(spark: SparkSession, root: str) -> DataFrame:

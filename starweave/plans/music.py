@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starweave import session as sw_session
 from starweave.functions.columns import text_to_long
+from starweave.sources.tables import read_table
 
 # Keys of one activity-log JSON record, in the order the log writes them.
 EVENT_KEYS = ("artist", "auth", "firstName", "gender", "itemInSession", "lastName", "length",
@@ -30,6 +32,18 @@ SONGS_DDL = ("song_id string, num_songs int, artist_id string, artist_latitude d
 PLAY_PAGE = "NextSong"
 
 
+def read_events(spark: SparkSession, root: str) -> DataFrame:
+    """The activity log stored under root."""
+    sw_session.configure(spark)
+    return read_table(spark, root, "app_events")
+
+
+def read_songs(spark: SparkSession, root: str) -> DataFrame:
+    """The song catalog stored under root."""
+    sw_session.configure(spark)
+    return read_table(spark, root, "song_files")
+
+
 def plays(events: DataFrame, page_column: str = "page") -> DataFrame:
     """Play events: ``page = 'NextSong'`` exactly.  Repeated rows stay."""
     return events.where(F.col(page_column) == PLAY_PAGE)

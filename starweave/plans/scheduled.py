@@ -11,7 +11,10 @@ numbers (``decimal(18,0)``, truncated toward zero).
 from __future__ import annotations
 
 import datetime as dt
+import json
 from collections.abc import Sequence
+from contextlib import suppress
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,10 +25,10 @@ from starweave.functions.columns import (epoch_ms_to_second, text_to_long, time_
 from starweave.functions.keys import key_hash
 from starweave.operators import loads
 from starweave.operators.loads import TableSpec
-from starweave.operators.quality import ScalarRule, check_scalar, raise_on_failure
-from starweave.plans.music import EVENT_KEYS, SONG_KEYS, plays
+from starweave.operators.quality import (DataQualityError, ScalarRule, check_scalar,
+                                         constraint_report, null_counts, raise_on_failure)
+from starweave.plans.music import EVENT_KEYS, SONG_KEYS, plays, read_events, read_songs
 from starweave.sources.files import scan_json_by_paths, scan_run_dates
-from starweave.sources.tables import read_table
 
 # ------------------------------------------------------------------ table specs
 
@@ -107,18 +110,19 @@ def stage_events(events: DataFrame) -> DataFrame:
         F.col("userId").cast("string").try_cast("int").alias("userid"))
 
 
-def stage_songs(songs: DataFrame) -> DataFrame:
-    """The staging form of the catalog: duration and coordinates as whole numbers."""
+def stage_songs(songs: DataFrame, rounded: bool = False) -> DataFrame:
+    """The staging form of the catalog: duration and coordinates as whole numbers,
+    truncated toward zero or, with ``rounded``, rounded half away from zero."""
     return songs.select(
         F.col("song_id").cast("string").alias("song_id"),
         F.col("num_songs").try_cast("int").alias("num_songs"),
         F.col("artist_id").cast("string").alias("artist_id"),
-        whole_decimal("artist_latitude").alias("artist_latitude"),
-        whole_decimal("artist_longitude").alias("artist_longitude"),
+        whole_decimal("artist_latitude", rounded).alias("artist_latitude"),
+        whole_decimal("artist_longitude", rounded).alias("artist_longitude"),
         F.col("artist_location").cast("string").alias("artist_location"),
         F.col("artist_name").cast("string").alias("artist_name"),
         F.col("title").cast("string").alias("title"),
-        whole_decimal("duration").alias("duration"),
+        whole_decimal("duration", rounded).alias("duration"),
         F.col("year").try_cast("int").alias("year"))
 
 
@@ -191,9 +195,7 @@ def scalar_rules(users: DataFrame, songplays: DataFrame) -> list[ScalarRule]:
 # ------------------------------------------------------------------ over stored tables
 
 def _staged(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    sw_session.configure(spark)
-    return (stage_events(read_table(spark, root, "app_events")),
-            stage_songs(read_table(spark, root, "song_files")))
+    return stage_events(read_events(spark, root)), stage_songs(read_songs(spark, root))
 
 
 def _loaded(spark: SparkSession, df: DataFrame, spec: TableSpec, mode: str) -> DataFrame:
@@ -209,17 +211,17 @@ def run_scheduled_songplays(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_scheduled_users(spark: SparkSession, root: str) -> DataFrame:
-    events, _ = _staged(spark, root)
+    events = stage_events(read_events(spark, root))
     return _loaded(spark, scheduled_users(events), USERS, "delete-load")
 
 
 def run_scheduled_songs(spark: SparkSession, root: str) -> DataFrame:
-    _, songs = _staged(spark, root)
+    songs = stage_songs(read_songs(spark, root))
     return _loaded(spark, scheduled_songs(songs), SONGS, "delete-load")
 
 
 def run_scheduled_artists(spark: SparkSession, root: str) -> DataFrame:
-    _, songs = _staged(spark, root)
+    songs = stage_songs(read_songs(spark, root))
     return _loaded(spark, scheduled_artists(songs), ARTISTS, "delete-load")
 
 
@@ -234,60 +236,56 @@ def run_scheduled_time(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_stage_songs(spark: SparkSession, root: str) -> DataFrame:
-    _, songs = _staged(spark, root)
+    songs = stage_songs(read_songs(spark, root))
     return songs
 
 
+def stored_star(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """Both staging tables and the five star tables, each written once and read back."""
+    where = sw_session.scratch_path(spark, "scheduled-star")
+
+    def stored(name: str, df: DataFrame) -> DataFrame:
+        loads.write_parquet(df, f"{where}/{name}")
+        return spark.read.parquet(f"{where}/{name}")
+
+    events, songs = _staged(spark, root)
+    events, songs = stored("staging_events", events), stored("staging_songs", songs)
+    fact = stored("songplays", scheduled_songplays(events, songs))
+    return {"staging_events": events, "staging_songs": songs, "songplays": fact,
+            "users": stored("users", scheduled_users(events)),
+            "songs": stored("songs", scheduled_songs(songs)),
+            "artists": stored("artists", scheduled_artists(songs)),
+            "time": stored("time", scheduled_time(fact))}
+
+
 def run_check_key_nulls(spark: SparkSession, root: str) -> DataFrame:
     """NULL counts of the star's key and not-null columns, one pass per table."""
-    from starweave.operators.quality import null_counts
-    events, songs = _staged(spark, root)
-    fact = scheduled_songplays(events, songs)
-    parts = [null_counts(fact, "songplays", ["playid", "start_time"]),
-             null_counts(scheduled_users(events), "users", ["userid"]),
-             null_counts(scheduled_songs(songs), "songs", ["songid"]),
-             null_counts(scheduled_artists(songs), "artists", ["artistid"]),
-             null_counts(scheduled_time(fact), "time", ["start_time"])]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def run_check_scalar_rules(spark: SparkSession, root: str,
-                           fail_on_check: bool = True) -> DataFrame:
-    """Run the standing scalar rules over the star built from ``root``.
-
-    Every rule is evaluated and the report is written next to the run's other
-    output before anything is raised; with ``fail_on_check`` a failed rule then
-    raises :class:`~starweave.operators.quality.DataQualityError`.
-    """
+    star = stored_star(spark, root)
+    parts = [null_counts(star[spec.name], spec.name, spec.not_null)
+             for spec in STAR_SPECS if spec.not_null]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def check_star(spark: SparkSession, users: DataFrame, songplays: DataFrame, path: str) -> None:
+    """Run the standing scalar rules, store their report under ``path``, then raise
+    :class:`~starweave.operators.quality.DataQualityError` if a rule failed."""
+    loads.write_parquet(check_scalar(spark, scalar_rules(users, songplays)), path)
+    raise_on_failure(spark.read.parquet(path), f"scalar rules (report at {path})")
+
+
+def run_check_scalar_rules(spark: SparkSession, root: str) -> DataFrame:
+    """The stored report of the standing scalar rules, failed ones included."""
     events, songs = _staged(spark, root)
-    fact = scheduled_songplays(events, songs)
-    report = check_scalar(spark, scalar_rules(scheduled_users(events), fact))
     path = sw_session.scratch_path(spark, "scalar-rules-report")
-    loads.write_parquet(report, path)
-    stored = spark.read.parquet(path)
-    if fail_on_check:
-        raise_on_failure(stored, f"scalar rules (report at {path})")
-    return stored
+    with suppress(DataQualityError):  # the report says which rules failed
+        check_star(spark, scheduled_users(events), scheduled_songplays(events, songs), path)
+    return spark.read.parquet(path)
 
 
 def run_check_declared_constraints(spark: SparkSession, root: str) -> DataFrame:
     """Declared not-null, 256-character and primary-key rules of every star table."""
-    from starweave.operators.quality import constraint_report
-    events, songs = _staged(spark, root)
-    fact = scheduled_songplays(events, songs)
-    tables = {
-        "staging_events": (events, STAGING_EVENTS),
-        "staging_songs": (songs, STAGING_SONGS),
-        "songplays": (fact, SONGPLAYS),
-        "users": (scheduled_users(events), USERS),
-        "songs": (scheduled_songs(songs), SONGS),
-        "artists": (scheduled_artists(songs), ARTISTS),
-        "time": (scheduled_time(fact), TIME),
-    }
-    return constraint_report(tables)
+    star = stored_star(spark, root)
+    return constraint_report({spec.name: (star[spec.name], spec) for spec in STAR_SPECS})
 
 
 # ------------------------------------------------------------------ staging from files
@@ -296,6 +294,18 @@ def run_check_declared_constraints(spark: SparkSession, root: str) -> DataFrame:
 EVENT_JSON_PATHS = tuple(f"$.{k}" for k in EVENT_KEYS)
 
 
+def write_path_list(spark: SparkSession, path: str,
+                    json_paths: Sequence[str] = EVENT_JSON_PATHS) -> None:
+    """Write a path-list file: a JSON object whose array ``jsonpaths`` holds the paths."""
+    text = json.dumps({"jsonpaths": list(json_paths)})
+    spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("overwrite").text(path)
+
+
+def read_path_list(spark: SparkSession, path: str) -> list[str]:
+    return json.loads("".join(r.value for r in spark.read.text(path, wholetext=True).collect()))[
+        "jsonpaths"]
+
+
 def _staging_table(spark: SparkSession, database: str, location: str, spec: TableSpec) -> str:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
     spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`{spec.name}` ({spec.ddl}) USING parquet")
@@ -318,12 +328,14 @@ def run_stage_events_files(spark: SparkSession, log_root: str, database: str, lo
 
 
 def run_stage_events_by_paths(spark: SparkSession, log_root: str, database: str,
-                              location: str, json_paths: Sequence[str] = EVENT_JSON_PATHS
-                              ) -> DataFrame:
-    """Stage the event JSON through a path list: path *i* feeds staging column *i*."""
+                              location: str, path_list: str) -> DataFrame:
+    """Stage the event JSON through a path-list file: path *i* feeds staging column *i*.
+
+    A list of another length than the table raises before the table is emptied.
+    """
     sw_session.configure(spark)
-    names = [k for k in EVENT_KEYS]
-    text = scan_json_by_paths(spark, f"{log_root.rstrip('/')}/*/*/*.json", json_paths, names)
+    text = scan_json_by_paths(spark, f"{log_root.rstrip('/')}/*/*/*.json",
+                              read_path_list(spark, path_list), EVENT_KEYS)
     table = _staging_table(spark, database, location, STAGING_EVENTS)
     loads.stage_table(stage_events(text), table, STAGING_EVENTS, by="position")
     return spark.table(table)
@@ -361,7 +373,7 @@ def read_staged_events(spark: SparkSession, log_prefix: str,
                        run_dates: Sequence[dt.date | str] | None = None) -> DataFrame:
     """Resolve the log input: every file under ``log_prefix``, or only the daily
     files of ``run_dates``.  Raises here if a requested day has no file."""
-    if run_dates:
+    if run_dates is not None:
         text = scan_run_dates(spark, log_prefix, run_dates, EVENT_KEYS)
     else:
         text = spark.read.schema(
@@ -378,14 +390,13 @@ def read_staged_songs(spark: SparkSession, song_prefix: str) -> DataFrame:
 
 def run_scheduled_load(spark: SparkSession, log_prefix: str, song_prefix: str,
                        database: str, location: str,
-                       run_dates: Sequence[dt.date | str] | None = None,
-                       fail_on_check: bool = True) -> DataFrame:
+                       run_dates: Sequence[dt.date | str] | None = None) -> DataFrame:
     """Stage both inputs, append the fact, delete-load four dimensions, check.
 
     Tables are created if missing (a rerun keeps the appended fact rows).  The
-    time dimension reads the loaded fact.  Returns ``(table_name, row_count)``
-    after the checks; with ``fail_on_check`` a failed check raises after the
-    report is built.
+    time dimension reads the loaded fact.  The report, ``(table_name, row_count,
+    failed_checks)``, is stored as the table ``load_report`` before a failed rule
+    raises; the loaded tables stay.
     """
     sw_session.configure(spark)
     events = read_staged_events(spark, log_prefix, run_dates)
@@ -408,10 +419,12 @@ def run_scheduled_load(spark: SparkSession, log_prefix: str, song_prefix: str,
     loads.load_dimension(scheduled_time(spark.table(t["songplays"])), t["time"], TIME)
 
     report = check_scalar(spark, scalar_rules(spark.table(t["users"]), spark.table(t["songplays"])))
+    failed = report.where(~F.col("passed")).count()
     counts = loads.count_report(spark, {spec.name: spark.table(t[spec.name]) for spec in STAR_SPECS})
-    if fail_on_check:
-        raise_on_failure(report, "scheduled load")
-    return counts
+    (counts.withColumn("failed_checks", F.lit(failed).cast("int"))
+     .write.mode("overwrite").saveAsTable(f"`{database}`.`load_report`"))
+    raise_on_failure(report, "scheduled load")
+    return spark.table(f"`{database}`.`load_report`")
 
 
 # ------------------------------------------------------------------ DuckDB statements of the results

@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 
 from starweave import session as sw_session
 from starweave.functions.columns import epoch_ms_to_second, time_parts, weekday_from_sunday0
-from starweave.functions.keys import key_identity
+from starweave.functions.keys import key_identity, key_unique
 from starweave.operators import loads
 from starweave.operators.loads import TableSpec
 from starweave.operators.reshape import collapse_by_max
-from starweave.plans.music import EVENT_KEYS, SONG_KEYS, plays, type_events, type_songs
+from starweave.plans.music import (EVENT_KEYS, SONG_KEYS, plays, read_events, read_songs,
+                                   type_events, type_songs)
 from starweave.sources.files import scan_json_by_name
-from starweave.sources.tables import read_table
 
 STAGING_EVENTS = TableSpec(
     "staging_events",
@@ -82,8 +82,8 @@ def dense_songplay_keys(events: DataFrame, songs: DataFrame) -> DataFrame:
 
 
 def warehouse_songplays(events: DataFrame, songs: DataFrame) -> DataFrame:
-    """One row per play and matching catalog file, with a generated dense key."""
-    return dense_songplay_keys(events, songs)
+    """One row per play and matching catalog file, with a generated unique key."""
+    return matched_plays(events, songs).select(key_unique("songplay_id"), "*")
 
 
 def warehouse_users(events: DataFrame) -> DataFrame:
@@ -151,46 +151,41 @@ def catalog_conflicts(songs: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------ over stored tables
 
-def _inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    sw_session.configure(spark)
-    return read_table(spark, root, "app_events"), read_table(spark, root, "song_files")
-
-
 def _written(spark: SparkSession, df: DataFrame, spec: TableSpec) -> DataFrame:
     return loads.load_into_new_table(spark, df, spec,
                                      sw_session.scratch_path(spark, f"warehouse-{spec.name}"))
 
 
 def run_warehouse_songplays(spark: SparkSession, root: str) -> DataFrame:
-    return _written(spark, warehouse_songplays(*_inputs(spark, root)), SONGPLAYS)
+    return _written(spark, warehouse_songplays(read_events(spark, root), read_songs(spark, root)), SONGPLAYS)
 
 
 def run_dense_songplay_keys(spark: SparkSession, root: str) -> DataFrame:
-    return dense_songplay_keys(*_inputs(spark, root))
+    return dense_songplay_keys(read_events(spark, root), read_songs(spark, root))
 
 
 def run_warehouse_users(spark: SparkSession, root: str) -> DataFrame:
-    return _written(spark, warehouse_users(_inputs(spark, root)[0]), USERS)
+    return _written(spark, warehouse_users(read_events(spark, root)), USERS)
 
 
 def run_warehouse_songs(spark: SparkSession, root: str) -> DataFrame:
-    return _written(spark, warehouse_songs(_inputs(spark, root)[1]), SONGS)
+    return _written(spark, warehouse_songs(read_songs(spark, root)), SONGS)
 
 
 def run_warehouse_artists(spark: SparkSession, root: str) -> DataFrame:
-    return _written(spark, warehouse_artists(_inputs(spark, root)[1]), ARTISTS)
+    return _written(spark, warehouse_artists(read_songs(spark, root)), ARTISTS)
 
 
 def run_warehouse_time(spark: SparkSession, root: str) -> DataFrame:
-    return _written(spark, warehouse_time(_inputs(spark, root)[0]), TIME)
+    return _written(spark, warehouse_time(read_events(spark, root)), TIME)
 
 
 def run_catalog_conflicts(spark: SparkSession, root: str) -> DataFrame:
-    return catalog_conflicts(_inputs(spark, root)[1])
+    return catalog_conflicts(read_songs(spark, root))
 
 
 def run_artist_play_counts(spark: SparkSession, root: str) -> DataFrame:
-    return artist_play_counts(*_inputs(spark, root))
+    return artist_play_counts(read_events(spark, root), read_songs(spark, root))
 
 
 # ------------------------------------------------------------------ the warehouse job

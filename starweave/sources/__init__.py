@@ -10,12 +10,11 @@ from starweave.sources.files import (
     scan_json_glob,
     scan_parquet,
     scan_run_dates,
-    scan_text,
 )
 from starweave.sources.tables import read_table
 
 __all__ = [
     "day_file", "numbered_lines", "read_table", "scan_csv_dir", "scan_delimited",
     "scan_json_by_name", "scan_json_by_paths", "scan_json_glob", "scan_parquet",
-    "scan_run_dates", "scan_text",
+    "scan_run_dates",
 ]

@@ -43,14 +43,12 @@ def scan_delimited(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
             .option("inferSchema", False).csv(path))
 
 
-def scan_json_glob(spark: SparkSession, pattern: str, sampling_ratio: float = 1.0) -> DataFrame:
+def scan_json_glob(spark: SparkSession, pattern: str) -> DataFrame:
     """Read JSON lines under a (possibly nested) wildcard, inferring the schema.
 
-    Inference reads the input once before the job; on very large trees a
-    ``sampling_ratio`` below 1 bounds that pass (keys seen in no sampled
-    record are then missing from the schema).
+    Inference reads the whole input once before the job, so no key is missed.
     """
-    return spark.read.option("samplingRatio", sampling_ratio).json(pattern)
+    return spark.read.json(pattern)
 
 
 def all_text_schema(names: Sequence[str]) -> StructType:
@@ -59,13 +57,15 @@ def all_text_schema(names: Sequence[str]) -> StructType:
 
 def scan_json_by_name(spark: SparkSession, paths: str | Sequence[str],
                       keys: Sequence[str]) -> DataFrame:
-    """Read JSON lines keeping each listed key as text under its exact name.
+    """Read JSON lines in files and all nested folders, keeping each listed key as text
+    under its exact name.
 
     Typing happens afterwards with explicit casts, so a number written as a
     string, or a long written in exponent form, is not silently lost.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    return spark.read.schema(all_text_schema(keys)).json(paths)
+    return (spark.read.schema(all_text_schema(keys))
+            .option("recursiveFileLookup", True).json(paths))
 
 
 def scan_json_by_paths(spark: SparkSession, paths: str | Sequence[str],
@@ -114,11 +114,6 @@ def scan_parquet(spark: SparkSession, path: str, base_path: str | None = None) -
     return reader.parquet(path)
 
 
-def scan_text(spark: SparkSession, path: str) -> DataFrame:
-    """One row per line, in a column named ``line``."""
-    return spark.read.text(path).withColumnRenamed("value", "line")
-
-
 def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of a small text file with their 1-based numbers, as (line_no, line).
 

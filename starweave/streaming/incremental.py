@@ -8,8 +8,8 @@ scheduled run.
 
 * :func:`load_incremental_songplays` appends scheduled-form fact rows for new
   files only (stream-static join to the catalog, Parquet file sink).
-* :func:`run_daily_plays` keeps plays and listeners per day and level with a
-  watermark that accepts rows up to ``max_days_late`` days late.
+* :func:`run_daily_plays` stores each batch's plays per day, level and user; their
+  sums are right however late a day's rows arrive.
 * :func:`run_latest_level_upsert` merges each batch into a versioned users
   table keyed by user.
 """
@@ -27,6 +27,10 @@ from starweave.plans.scheduled import scheduled_songplays, stage_events
 # Daily log files under a log root: YYYY/MM/YYYY-MM-DD-events.json.
 DAILY_FILES = "*/*/*-events.json"
 
+# A file source ignores files much older than the newest one it has seen, 7 days by
+# default; late log files must count however old they are.
+MAX_FILE_AGE = "36500d"
+
 EVENTS_TEXT_SCHEMA = ", ".join(f"`{k}` string" for k in EVENT_KEYS)
 
 
@@ -35,6 +39,7 @@ def read_log_stream(spark: SparkSession, log_root: str, files_per_batch: int = 1
     return (spark.readStream.schema(EVENTS_TEXT_SCHEMA)
             .option("maxFilesPerTrigger", files_per_batch)
             .option("latestFirst", False)
+            .option("maxFileAge", MAX_FILE_AGE)
             .json(f"{log_root.rstrip('/')}/{DAILY_FILES}"))
 
 
@@ -68,40 +73,32 @@ def load_incremental_songplays(spark: SparkSession, log_root: str, staged_songs:
 
 # ------------------------------------------------------------------ plays per day and level
 
-def daily_plays_partials(events: DataFrame, max_days_late: int = 3) -> DataFrame:
-    """Streaming state: plays per (UTC day, level, user), with a watermark.
-
-    Rows whose time is more than ``max_days_late`` days (plus the span of one
-    day's file) behind the newest time seen are dropped; state for a day is
-    released once the watermark passes it.
-    """
-    plays = events.where(F.col("page") == "NextSong").select(
-        F.timestamp_millis(F.col("ts").try_cast("bigint")).alias("event_time"),
-        "level", F.coalesce(F.col("userId"), F.lit("")).alias("user_id"))
-    return (plays.withWatermark("event_time", f"{max_days_late + 1} days")
-            .groupBy(F.window("event_time", "1 day").alias("day"), "level", "user_id")
+def daily_plays_partials(events: DataFrame) -> DataFrame:
+    """Plays per (UTC day, level, user) of a batch of log rows."""
+    day = F.to_date(F.timestamp_millis(F.col("ts").try_cast("bigint")))
+    return (events.where(F.col("page") == "NextSong")
+            .groupBy(day.alias("play_date"), "level",
+                     F.coalesce(F.col("userId"), F.lit("")).alias("user_id"))
             .agg(F.count(F.lit(1)).alias("plays")))
 
 
 def run_daily_plays(spark: SparkSession, log_root: str, partials: str, checkpoint: str,
-                    max_days_late: int = 3, files_per_batch: int = 1) -> None:
-    """Update the per-(day, level, user) play counts with newly arrived files.
+                    files_per_batch: int = 1) -> None:
+    """Add the per-(day, level, user) play counts of newly arrived files.
 
-    Each micro-batch's updated counts are written under ``batch_id=<n>``,
-    replacing that folder if the batch is replayed, so the result is exactly
-    once whatever the restarts.  :func:`daily_plays_result` reads them.
+    Each micro-batch's own counts are written under ``batch_id=<n>``, replacing
+    that folder if the batch is replayed, so every row counts once whatever the
+    restarts, and no state has to be kept for days whose rows may still come.
+    :func:`daily_plays_result` adds the counts up.
     """
     sw_session.configure(spark)
-    state = daily_plays_partials(read_log_stream(spark, log_root, files_per_batch),
-                                 max_days_late)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        (batch.select(F.to_date(F.col("day.start")).alias("play_date"), "level", "user_id",
-                      "plays")
-         .write.mode("overwrite").parquet(f"{partials}/batch_id={batch_id}"))
+        (daily_plays_partials(batch).write.mode("overwrite")
+         .parquet(f"{partials}/batch_id={batch_id}"))
 
-    query = (state.writeStream.outputMode("update")
-             .option("checkpointLocation", checkpoint)
+    query = (read_log_stream(spark, log_root, files_per_batch)
+             .writeStream.option("checkpointLocation", checkpoint)
              .foreachBatch(write_batch)
              .trigger(availableNow=True)
              .start())
@@ -109,12 +106,9 @@ def run_daily_plays(spark: SparkSession, log_root: str, partials: str, checkpoin
 
 
 def daily_plays_result(spark: SparkSession, partials: str) -> DataFrame:
-    """Plays and distinct listeners per (play_date, level) from the stored counts.
-
-    A key's count only grows, so its latest value is its maximum over batches.
-    """
+    """Plays and distinct listeners per (play_date, level) from the stored counts."""
     counts = (spark.read.parquet(partials)
-              .groupBy("play_date", "level", "user_id").agg(F.max("plays").alias("plays")))
+              .groupBy("play_date", "level", "user_id").agg(F.sum("plays").alias("plays")))
     return counts.groupBy("play_date", "level").agg(
         F.sum("plays").cast("bigint").alias("plays"),
         F.count_if(F.col("user_id") != "").alias("listeners"))
