@@ -9,7 +9,7 @@ with the data (arrivals, readings, census rows) stays distributed.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -125,8 +125,9 @@ def country_crosswalk(countries: DataFrame, labels: DataFrame, overrides: DataFr
 
 # ------------------------------------------------------------------ arrivals
 
-def clean_arrivals(raw: DataFrame, crosswalk: DataFrame, states: DataFrame) -> DataFrame:
-    """Typed, decoded arrival rows with standard country codes.
+def clean_arrivals(raw: DataFrame, crosswalk: DataFrame, states: DataFrame,
+                   carry: Sequence[str] = ()) -> DataFrame:
+    """Typed, decoded arrival rows with standard country codes, and the ``carry`` columns.
 
     Each record gives one row per crosswalk match of its citizenship code,
     times one per match of its residence code (no match: one row with NULL).
@@ -147,7 +148,7 @@ def clean_arrivals(raw: DataFrame, crosswalk: DataFrame, states: DataFrame) -> D
         decode_enum("i94visa", VISA_CATEGORIES).alias("VisaCategory"),
         truncate_to_int("biryear").alias("YearOfBirth"),
         F.col("gender").alias("Gender"), F.col("airline").alias("Airline"),
-        F.col("fltno").alias("FlightNumber"), F.col("visatype").alias("VisaType"))
+        F.col("fltno").alias("FlightNumber"), F.col("visatype").alias("VisaType"), *carry)
     cit = cw.select(F.col("i94_code").alias("__cit"), F.col("alpha3").alias("CountryCitizenship"))
     res = cw.select(F.col("i94_code").alias("__res"), F.col("alpha3").alias("CountryResidence"))
     r = r.join(cit, "__cit", "left").join(res, "__res", "left")
@@ -155,7 +156,7 @@ def clean_arrivals(raw: DataFrame, crosswalk: DataFrame, states: DataFrame) -> D
     return r.select("Id", "CountryCitizenship", "CountryResidence", "PortOfArrival",
                     "DateOfArrival", "ModeOfTravel", "StateOfArrival", "DateOfDeparture", "Age",
                     "VisaCategory", "YearOfBirth", "Gender", "Airline", "FlightNumber",
-                    "VisaType")
+                    "VisaType", *carry)
 
 
 def arrivals_fact(clean: DataFrame) -> DataFrame:
@@ -168,14 +169,12 @@ def calendar_dates(fact: DataFrame) -> DataFrame:
     """One row per day of every calendar year that has an arrival.
 
     ``fact`` needs only a ``Date`` column (the raw records' arrival dates give
-    the same years as the fact, without its joins).  The year range is one
-    aggregate row, expanded by ``sequence``; the result has at most 366 rows
-    per year.
+    the same years as the fact, without its joins).  The distinct years are few;
+    each is expanded by ``sequence`` to at most 366 rows.
     """
-    span = fact.agg(F.min(F.year("Date")).alias("__y0"), F.max(F.year("Date")).alias("__y1"))
-    days = span.where(F.col("__y0").isNotNull()).select(date_sequence(
-        F.make_date("__y0", F.lit(1), F.lit(1)),
-        F.make_date("__y1", F.lit(12), F.lit(31))).alias("Date"))
+    years = fact.select(F.year("Date").alias("__y")).where("__y IS NOT NULL").distinct()
+    days = years.select(date_sequence(F.make_date("__y", F.lit(1), F.lit(1)),
+                                      F.make_date("__y", F.lit(12), F.lit(31))).alias("Date"))
     d = F.col("Date")
     return days.select(d, F.dayofmonth(d).alias("Day"), F.month(d).alias("Month"),
                        F.year(d).alias("Year"), weekday_from_sunday1(d).alias("DayOfWeek"),
