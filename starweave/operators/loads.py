@@ -170,35 +170,25 @@ def load_dimension(query: DataFrame | str, table: str, spec: TableSpec,
     load_table(query_result(query), table, spec, mode)
 
 
-def load_fanout(df: DataFrame, targets: Mapping[str, Callable[[DataFrame], DataFrame]],
-                write: Callable[[str, DataFrame], None]) -> dict[str, DataFrame]:
+def load_fanout(df: DataFrame, path: str, targets: Mapping[str, Callable[[DataFrame], DataFrame]],
+                write: Callable[[str, DataFrame], None]) -> None:
     """Feed several differently keyed tables from one pass over ``df``.
 
-    ``df`` is persisted once; each target's projection is written by
-    ``write(name, table)``.  Returns the target DataFrames.
+    ``df`` is written to ``path`` once; each target is built from what is stored
+    there and written by ``write(name, table)``.
     """
-    shared = df.persist()
-    try:
-        out = {}
-        for name, build in targets.items():
-            table = build(shared)
-            write(name, table)
-            out[name] = table
-        return out
-    finally:
-        shared.unpersist()
-
-
-def load_into_new_table(spark: SparkSession, df: DataFrame, spec: TableSpec, location: str,
-                        mode: str = "delete-load") -> DataFrame:
-    """Create ``spec``'s table in a fresh namespace at ``location``, load ``df``
-    into it (``delete-load`` or ``append-only``) and return the stored table."""
-    database = "sw_" + location.rstrip("/").rsplit("/", 1)[-1].replace("-", "_")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
-    table = f"`{database}`.`{spec.name}`"
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({spec.ddl}) USING parquet")
-    load_table(df, table, spec, mode)
-    return spark.table(table)
+    write_parquet(df, path)
+    stored = df.sparkSession.read.parquet(path)
+    for name, build in targets.items():
+        write(name, build(stored))
+
+
+def load_into_new_table(df: DataFrame, spec: TableSpec, location: str) -> DataFrame:
+    """Load ``df`` into an empty table of ``spec``'s shape, stored in a folder of its
+    own under ``location``; return the stored table."""
+    path = f"{location}/{spec.name}"
+    write_parquet(conform_to_table(df, spec), path)
+    return df.sparkSession.read.schema(spec.schema).parquet(path)
 
 
 COUNT_SCHEMA = StructType([StructField("table_name", StringType(), False),

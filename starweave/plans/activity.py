@@ -157,23 +157,21 @@ def session_funnel(events: DataFrame) -> DataFrame:
 
     A session's level is that of its earliest row (least ts, item, level).
     The upgrade page counts when it comes at or after the session's first play,
-    the submission when it comes at or after that upgrade page.  One
-    aggregation per session; the rare upgrade rows are then joined to one row
-    per session, so a very long session never meets its rows in one task.
+    the submission when it comes at or after that upgrade page.  One pass over the
+    log keeps each session's first play and the distinct times of its upgrade rows,
+    which are rare.
     """
-    rows = events.where(F.col("sessionId").isNotNull())
-    per = rows.groupBy("sessionId").agg(
+    def times(page: str):
+        return F.collect_set(F.when(F.col("page") == page, F.col("ts")))
+
+    per = events.where(F.col("sessionId").isNotNull()).groupBy("sessionId").agg(
         F.min(F.struct("ts", "itemInSession", "level"))["level"].alias("level"),
-        F.min(F.when(F.col("page") == "NextSong", F.col("ts"))).alias("first_play"))
-    ups = (rows.where(F.col("page") == "Upgrade").select("sessionId", F.col("ts").alias("__u"))
-           .join(per.select("sessionId", "first_play"), "sessionId")
-           .where(F.col("__u") >= F.col("first_play"))
-           .groupBy("sessionId").agg(F.min("__u").alias("first_upgrade")))
-    subs = (rows.where(F.col("page") == "Submit Upgrade")
-            .select("sessionId", F.col("ts").alias("__s"))
-            .join(ups, "sessionId").where(F.col("__s") >= F.col("first_upgrade"))
-            .select("sessionId").distinct().withColumn("__done", F.lit(True)))
-    funnel = per.join(ups, "sessionId", "left").join(subs, "sessionId", "left")
+        F.min(F.when(F.col("page") == "NextSong", F.col("ts"))).alias("first_play"),
+        times("Upgrade").alias("__ups"), times("Submit Upgrade").alias("__subs"))
+    funnel = (per.withColumn("first_upgrade", F.array_min(
+                  F.filter("__ups", lambda t: t >= F.col("first_play"))))
+              .withColumn("__done", F.array_min(
+                  F.filter("__subs", lambda t: t >= F.col("first_upgrade")))))
     counted = funnel.groupBy("level").agg(
         F.count(F.lit(1)).alias("sessions"), F.count("first_play").alias("with_play"),
         F.count("first_upgrade").alias("with_upgrade_page"),

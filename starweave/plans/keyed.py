@@ -237,23 +237,23 @@ def run_keyed_upsert_batch(spark: SparkSession, root: str,
 
 # ------------------------------------------------------------------ the keyed job
 
-def run_keyed_load(spark: SparkSession, csv_root: str, database: str,
-                   location: str) -> DataFrame:
+def run_keyed_load(spark: SparkSession, csv_root: str, database: str, location: str,
+                   multi_line: bool = True) -> DataFrame:
     """Read every daily CSV under ``csv_root`` (nested folders), write the play
     extract as quoted CSV, create the namespace and tables if missing, and load
     the three keyed tables from one pass.  Returns ``(table_name, row_count)``.
-    A rerun replaces the tables with the same rows."""
+    A rerun replaces the tables with the same rows.
+
+    Quoted fields may span lines; without any, ``multi_line=False`` lets Spark
+    split large files over several tasks."""
     sw_session.configure(spark)
-    raw = scan_csv_dir(spark, csv_root)
+    raw = scan_csv_dir(spark, csv_root, multi_line=multi_line)
     typed = raw.select(
         "artist", "firstName", "gender",
         F.col("itemInSession").try_cast("int").alias("itemInSession"), "lastName",
         F.col("length").try_cast("double").alias("length"), "level", "location",
         F.col("sessionId").try_cast("bigint").alias("sessionId"), "song", "userId",
         F.col("ts").try_cast("bigint").alias("ts"))
-    plays = _plays_with_ts(typed)
-    loads.write_csv_quoted(plays.select(*EXTRACT_COLUMNS), f"{location}/play_extract")
-
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
     specs = {"sessions": SESSIONS, "user_sessions": USER_SESSIONS,
              "song_listeners": SONG_LISTENERS}
@@ -262,12 +262,16 @@ def run_keyed_load(spark: SparkSession, csv_root: str, database: str,
                   "USING parquet")
 
     def write(name: str, table: DataFrame) -> None:
+        if name == "play_extract":
+            loads.write_csv_quoted(table, f"{location}/{name}")
+            return
         partition, clustering = LAYOUT[name]
         ordered = (table.repartitionByRange(*partition, *clustering)
                    .sortWithinPartitions(*partition, *clustering))
         loads.load_table(ordered, f"`{database}`.`{name}`", specs[name], "delete-load")
 
-    loads.load_fanout(plays, {name: BUILDERS[name] for name in specs}, write)
+    targets = {"play_extract": keyed_play_extract, **{name: BUILDERS[name] for name in specs}}
+    loads.load_fanout(_plays_with_ts(typed), f"{location}/plays", targets, write)
     return loads.count_report(spark, {n: spark.table(f"`{database}`.`{n}`") for n in specs})
 
 

@@ -198,31 +198,29 @@ def _staged(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     return stage_events(read_events(spark, root)), stage_songs(read_songs(spark, root))
 
 
-def _loaded(spark: SparkSession, df: DataFrame, spec: TableSpec, mode: str) -> DataFrame:
-    return loads.load_into_new_table(spark, df, spec,
-                                     sw_session.scratch_path(spark, f"scheduled-{spec.name}"),
-                                     mode)
+def _loaded(spark: SparkSession, df: DataFrame, spec: TableSpec) -> DataFrame:
+    return loads.load_into_new_table(df, spec, sw_session.scratch_path(spark, "scheduled"))
 
 
 def run_scheduled_songplays(spark: SparkSession, root: str) -> DataFrame:
     """The fact appended to an empty songplays table, as stored."""
     events, songs = _staged(spark, root)
-    return _loaded(spark, scheduled_songplays(events, songs), SONGPLAYS, "append-only")
+    return _loaded(spark, scheduled_songplays(events, songs), SONGPLAYS)
 
 
 def run_scheduled_users(spark: SparkSession, root: str) -> DataFrame:
     events = stage_events(read_events(spark, root))
-    return _loaded(spark, scheduled_users(events), USERS, "delete-load")
+    return _loaded(spark, scheduled_users(events), USERS)
 
 
 def run_scheduled_songs(spark: SparkSession, root: str) -> DataFrame:
     songs = stage_songs(read_songs(spark, root))
-    return _loaded(spark, scheduled_songs(songs), SONGS, "delete-load")
+    return _loaded(spark, scheduled_songs(songs), SONGS)
 
 
 def run_scheduled_artists(spark: SparkSession, root: str) -> DataFrame:
     songs = stage_songs(read_songs(spark, root))
-    return _loaded(spark, scheduled_artists(songs), ARTISTS, "delete-load")
+    return _loaded(spark, scheduled_artists(songs), ARTISTS)
 
 
 def run_scheduled_time(spark: SparkSession, root: str) -> DataFrame:
@@ -231,8 +229,7 @@ def run_scheduled_time(spark: SparkSession, root: str) -> DataFrame:
     (The full job reads the loaded fact table instead; the rows are the same.)
     """
     events, songs = _staged(spark, root)
-    return _loaded(spark, scheduled_time(scheduled_songplays(events, songs)), TIME,
-                   "delete-load")
+    return _loaded(spark, scheduled_time(scheduled_songplays(events, songs)), TIME)
 
 
 def run_stage_songs(spark: SparkSession, root: str) -> DataFrame:

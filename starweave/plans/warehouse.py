@@ -152,8 +152,7 @@ def catalog_conflicts(songs: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------ over stored tables
 
 def _written(spark: SparkSession, df: DataFrame, spec: TableSpec) -> DataFrame:
-    return loads.load_into_new_table(spark, df, spec,
-                                     sw_session.scratch_path(spark, f"warehouse-{spec.name}"))
+    return loads.load_into_new_table(df, spec, sw_session.scratch_path(spark, "warehouse"))
 
 
 def run_warehouse_songplays(spark: SparkSession, root: str) -> DataFrame:

@@ -148,18 +148,25 @@ def run_latest_level_upsert(spark: SparkSession, log_root: str, table_root: str,
     """Merge each new batch of daily files into the users table.
 
     The table is versioned: batch ``n`` reads the newest version below ``n``,
-    merges, and writes ``version=n`` (replaced if the batch is replayed).
+    merges, and writes ``version=n`` (replaced if the batch is replayed).  Of the
+    versions that a run writes it keeps the last two.
     """
     sw_session.configure(spark)
     stream = read_log_stream(spark, log_root, files_per_batch)
 
+    made: list[str] = []
+
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         new = latest_user_rows(batch)
         if batch_id > 0:
             # Every batch writes its version, so the newest one below is n - 1.
             current = spark.read.parquet(f"{table_root}/version={batch_id - 1}")
             new = merge_latest(current, new)
-        new.write.mode("overwrite").parquet(f"{table_root}/version={batch_id}")
+        made.append(f"{table_root}/version={batch_id}")
+        new.write.mode("overwrite").parquet(made[-1])
+        if len(made) > 2:
+            path = spark._jvm.org.apache.hadoop.fs.Path(made.pop(0))
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
     query = (stream.writeStream.option("checkpointLocation", checkpoint)
              .foreachBatch(merge_batch).trigger(availableNow=True).start())
