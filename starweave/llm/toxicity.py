@@ -3,8 +3,8 @@
 The kernel of two words counts the letter subsequences they share and weighs each
 by how far it is spread out in either word, so an insult keeps most of its likeness
 when letters are put in or left out.  The Nystrom method stands for a word by its
-kernel with a few landmark words, and a linear SVM separates those.  A sentence is
-as toxic as its worst word and a text as its worst sentence.
+kernel with a few landmarks, and a linear SVM separates those.  Three words with the
+highest values, wherever in the text they stand, decide on the text.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import lru_cache
+from heapq import nlargest
 
 import numpy as np
 import pandas as pd
@@ -25,10 +26,15 @@ from starweave.llm.samples import labelled_texts
 SUBSEQUENCE = 4
 DECAY = 0.6
 LANDMARKS = 24
-LANDMARK_LETTERS = (4, 5, 6)
+LANDMARK_LETTERS = (5, 6, 7)  # the sign that begins a word counts as one
 SAMPLE_ROWS = 1500  # labelled texts of each class that a model is fitted on
 SAMPLE_CHARS = 20_000
-MIN_SENTENCES = 20  # of toxic texts in which a landmark must stand
+MIN_SENTENCES = 4  # of toxic texts by which a landmark must stand out,
+TEXTS_PER_SENTENCE = 75  # and one for so many toxic texts of the sample
+COMMONER = 3  # times more often than in clean sentences an insult stands in toxic ones
+WORST_WORDS = 3
+CLEAN_TEXTS = 5
+START = "^"  # begins every word that is compared
 STRETCH = 32  # letters of a word that are compared at a time
 BLOCK_WORDS = 256  # compared at a time, so that the work stays in a processor's cache
 CACHED_WORDS = 400_000
@@ -46,7 +52,7 @@ def words_of(text: str) -> list[str]:
 
 
 def letters_of(word: str) -> str:
-    return "".join(filter(str.isalnum, word))
+    return START + "".join(filter(str.isalnum, word))
 
 
 def stretches(word: str) -> list[str]:
@@ -103,8 +109,7 @@ def fit_svm(features: np.ndarray, labels: np.ndarray, weights: np.ndarray,
 class ToxicityModel:
     landmarks: tuple[str, ...]
     weights: tuple[float, ...]  # per landmark, then the bias
-    slope: float  # of the logistic curve from the worst word's value to a score
-    middle: float
+    curve: tuple[float, ...]  # weights of the worst words' values, then the bias
 
 
 def word_values(words: list[str], landmarks: list[str], weights: np.ndarray) -> np.ndarray:
@@ -119,54 +124,63 @@ def word_values(words: list[str], landmarks: list[str], weights: np.ndarray) ->
     return values
 
 
-def choose_landmarks(insults: dict[str, int], clean: set[str], most: int) -> list[str]:
-    """Strings of letters that cover the most insults (words with a weight each).
+def parts_of(word: str) -> set[str]:
+    """The word's beginnings of the lengths that landmarks have."""
+    return {word[:n] for n in LANDMARK_LETTERS if len(word) >= n}
+
 
-    None of them is in `clean`.  One string is taken after the other, each counted
-    over the words that have none of the earlier ones.
+def choose_landmarks(excess: dict[str, float], most: int, least: float) -> list[str]:
+    """Beginnings of words that stand out in toxic sentences.
+
+    `excess` says how many more toxic sentences have a word than clean ones let
+    expect.  One is taken after the other, each counted over the words that
+    have none of the earlier ones; none counts less than `least`.
     """
+    counts: dict[str, float] = defaultdict(float)
+    for word, more in excess.items():
+        if more > 0:
+            for part in parts_of(word):
+                counts[part] += more
+    counts = {part: n for part, n in counts.items() if n >= least}
     words: dict[str, list[str]] = defaultdict(list)
-    for word in insults:
-        for part in parts_of(word) - clean:
+    for word, more in excess.items():
+        for part in parts_of(word).intersection(counts):
             words[part].append(word)
-    counts = {part: sum(insults[w] for w in having) for part, having in words.items()}
-    counts = {part: n for part, n in counts.items() if n >= MIN_SENTENCES}
-    left, chosen = set(insults), []
+            if more < 0:
+                counts[part] += more
+    left, chosen = set(excess), []
     while counts and len(chosen) < most:
         best = max(counts, key=lambda p: (counts[p], len(p), p))
-        if counts[best] < MIN_SENTENCES:
+        if counts[best] < least:
             break
         chosen.append(best)
         for word in left.intersection(words[best]):
             left.discard(word)
             for part in parts_of(word).intersection(counts):
-                counts[part] -= insults[word]
+                counts[part] -= excess[word]
     return chosen
 
 
-def parts_of(word: str) -> set[str]:
-    """The word's substrings of the lengths that landmarks have."""
-    return {word[i:i + n] for n in LANDMARK_LETTERS for i in range(len(word) - n + 1)}
-
-
 def fit(texts: list[str], labels: list[int]) -> ToxicityModel | None:
     """A model from labelled texts, or None if no word tells the classes apart.
 
-    Every sentence has its text's label.  Strings of letters that stand in many
-    different sentences of toxic texts and in none of others are the landmarks, and
-    words with one of them the insults.  They are told from words of clean
-    sentences, first from a spread of those, then also from the ones nearest to insults.
+    Every sentence has its text's label.  Landmarks are beginnings of words that
+    stand out in toxic sentences, and words with one of them that do so the insults.
+    They are told from words of clean sentences, first from a spread of those, then
+    also from the ones nearest to insults.
     """
     sentences = {s: label for text, label in zip(texts, labels) for s in _SENTENCE.split(text)}
     seen: dict[str, list[int]] = defaultdict(lambda: [0, 0])
     for sentence, label in sentences.items():
         for word in set(words_of(sentence)):
             seen[letters_of(word)][label] += 1
-    able = {w: n for w, n in seen.items() if SUBSEQUENCE <= len(w) <= STRETCH}
-    clean = {part for word, n in able.items() if n[0] for part in parts_of(word)}
-    landmarks = choose_landmarks({w: n[1] for w, n in able.items() if not n[0]}, clean, LANDMARKS)
-    good = sorted(w for w, n in able.items() if n[0])
-    bad = sorted(w for w, n in able.items() if not n[0] and any(mark in w for mark in landmarks))
+    toxic = sum(sentences.values())
+    usual = COMMONER * toxic / max(1, len(sentences) - toxic)
+    excess = {w: n[1] - usual * n[0] for w, n in seen.items() if SUBSEQUENCE <= len(w) <= STRETCH}
+    landmarks = choose_landmarks(excess, LANDMARKS,
+                                 max(MIN_SENTENCES, sum(labels) / TEXTS_PER_SENTENCE))
+    bad = sorted(w for w, more in excess.items() if more > 0 and w.startswith(tuple(landmarks)))
+    good = sorted({w for w in excess if seen[w][0]}.difference(bad))
     if not bad or not good:
         return None
     values, vectors = np.linalg.eigh(shared_subsequences(landmarks, landmarks).astype("f8"))
@@ -184,30 +198,36 @@ def fit(texts: list[str], labels: list[int]) -> ToxicityModel | None:
             common = sorted({*common, *(good[i] for i in nearest)})
     worst = WordValues(landmarks, weights).worst(texts)
     return ToxicityModel(tuple(landmarks), tuple(weights.tolist()),
-                         *fit_curve(worst, np.array(labels)))
+                         tuple(fit_curve(worst, np.array(labels)).tolist()))
 
 
-def fit_curve(values: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """Slope and middle of the logistic curve; the middle parts the classes best."""
-    order = np.sort(np.unique(np.maximum(values, -9)))
-    cuts = (order[1:] + order[:-1]) / 2 if len(order) > 1 else order
-    cuts = cuts[:: max(1, len(cuts) // 2000)]
-    wrong = [((values > c) & (labels == 0)).sum() + ((values <= c) & (labels == 1)).sum()
-             for c in cuts]
-    best = np.flatnonzero(np.array(wrong) == min(wrong))
-    return 4.0, float(cuts[best[len(best) // 2]])
+def fit_curve(values: np.ndarray, labels: np.ndarray, steps: int = 50) -> np.ndarray:
+    """Logistic regression of labels on values by Newton's method; the last weight is the bias.
+
+    Clean texts together count at least CLEAN_TEXTS times as much as toxic ones, as a
+    sample has fewer of them than a corpus.
+    """
+    x = np.hstack([values, np.ones((len(values), 1))])
+    weights, count = np.zeros(x.shape[1]), np.ones(len(labels))
+    count[labels == 0] = max(1, CLEAN_TEXTS * labels.sum() / max(1, (labels == 0).sum()))
+    for _ in range(steps):
+        p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
+        slope = x.T @ (count * (p - labels)) + 0.1 * weights
+        curve = (x * (count * p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(len(weights))
+        weights -= np.linalg.solve(curve, slope)
+    return weights
 
 
 class WordValues:
-    """The value of the worst word of texts, with a bounded cache of values by word."""
+    """Values of the worst words of texts, with a bounded cache of values by word."""
 
     def __init__(self, landmarks: Iterable[str], weights: Iterable[float]):
         self.landmarks, self.weights = list(landmarks), np.array(list(weights))
         self.known: dict[str, float] = {}
 
     def worst(self, texts: list[str | None]) -> np.ndarray:
-        """Highest value of each text's words; -inf without words."""
-        found = np.full(len(texts), -np.inf)
+        """The highest values of each text's different words, from -2 to 2; -2 where it has none."""
+        found = np.full((len(texts), WORST_WORDS), -2.0)
         for at in range(0, len(texts), 256):
             words = [set(words_of(t)) if t else set() for t in texts[at:at + 256]]
             new = list(set().union(*words).difference(self.known))
@@ -215,9 +235,10 @@ class WordValues:
                 self.known.clear()
                 new = list(set().union(*words))
             self.known.update(zip(new, word_values(new, self.landmarks, self.weights).tolist()))
-            found[at:at + len(words)] = [max(map(self.known.__getitem__, w), default=-np.inf)
-                                         for w in words]
-        return found
+            for row, own in enumerate(words, at):
+                top = nlargest(WORST_WORDS, map(self.known.__getitem__, own))
+                found[row, :len(top)] = top
+        return np.clip(found, -2, 2)
 
 
 @lru_cache(maxsize=1)
@@ -239,6 +260,6 @@ def toxicity(text: Column, model: ToxicityModel | None) -> Column:
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
         worst = _values(model).worst(texts.tolist())
-        return pd.Series(1 / (1 + np.exp(-np.clip(model.slope * (worst - model.middle), -50, 50))))
+        return pd.Series(1 / (1 + np.exp(-worst @ np.array(model.curve[:-1]) - model.curve[-1])))
 
     return score.asNondeterministic()(text)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import os
 
 import numpy as np
 import pytest
@@ -12,9 +13,11 @@ from starweave.llm.quality_model import (encode_passages, fit, forward, gradient
                                          quality)
 from starweave.llm.toxicity import learn_toxicity, shared_subsequences, toxicity
 from starweave.llm.vector_search import top_products, usable
+from tests.conftest import data_root
 
 
-def held_out_accuracy(spark, root, learn, score, label, threshold):
+def held_out(spark, root, learn, score, label, threshold):
+    """Precision and recall on labelled documents that the model was not learned from."""
     documents = spark.read.parquet(f"{root}/documents.parquet")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     labels = spark.read.parquet(f"{root}/labels.parquet")
@@ -22,15 +25,19 @@ def held_out_accuracy(spark, root, learn, score, label, threshold):
     scores = (documents.join(labels.where(held_out), "doc_id")
               .select(score(F.col("text"), model).alias("score"), F.col(label).alias("label")).toPandas())
     assert scores["score"].between(0, 1).all()
-    return ((scores["score"] >= threshold) == (scores["label"] == 1)).mean()
+    found, true = scores["score"] >= threshold, scores["label"] == 1
+    return (found & true).sum() / found.sum(), (found & true).sum() / true.sum()
 
 
 def test_quality_of_held_out_documents(spark, odd):
-    assert held_out_accuracy(spark, odd, learn_quality, quality, "quality", 0.3) > 0.9
+    precision, recall = held_out(spark, odd, learn_quality, quality, "quality", 0.3)
+    assert precision > 0.9 and recall > 0.95
 
 
-def test_toxicity_of_held_out_documents(spark, odd):
-    assert held_out_accuracy(spark, odd, learn_toxicity, toxicity, "toxic", 0.5) > 0.9
+def test_toxicity_of_held_out_documents(spark):
+    root = os.path.join(data_root(), "sf0.1")
+    precision, recall = held_out(spark, root, learn_toxicity, toxicity, "toxic", 0.5)
+    assert precision > 0.75 and recall > 0.85
 
 
 @pytest.mark.parametrize(("learn", "score"), [(learn_quality, quality), (learn_toxicity, toxicity)])
