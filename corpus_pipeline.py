@@ -14,7 +14,7 @@ from starweave import session
 from starweave.llm.jobs import packed_pieces, send_few_rows
 from starweave.llm.languages import UNDETERMINED, language, learn_references
 from starweave.llm.near_copies import near_copies
-from starweave.llm.quality_rules import quality_profile
+from starweave.llm.quality_rules import learn_bands, quality_profile
 
 
 def with_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -27,7 +27,7 @@ def with_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def of_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
     send_few_rows(spark)
-    return docs.where(quality_profile(F.col("text"))["kept"])
+    return docs.where(quality_profile(F.col("text"), learn_bands(docs))["kept"])
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from starweave.llm.near_copies import near_copies
 from starweave.llm.packing import pack, token_pieces
 from starweave.llm.page_text import main_texts
 from starweave.llm.quality_model import learn_quality, quality
-from starweave.llm.quality_rules import quality_profile
+from starweave.llm.quality_rules import learn_bands, quality_profile
 from starweave.llm.token_counts import token_count
 from starweave.llm.toxicity import learn_toxicity, toxicity
 from starweave.llm.vector_search import top_products, usable
@@ -73,8 +73,9 @@ def run_language(spark: SparkSession, root: str) -> DataFrame:
 
 def run_quality_rules(spark: SparkSession, root: str) -> DataFrame:
     """Repetition counts of every document and whether the quality rules keep it."""
-    return (documents(spark, root).select("doc_id", quality_profile(F.col("text")).alias("found"))
-            .select("doc_id", "found.*"))
+    docs = documents(spark, root)
+    found = quality_profile(F.col("text"), learn_bands(docs))
+    return docs.select("doc_id", found.alias("found")).select("doc_id", "found.*")
 
 
 def packed_pieces(documents: DataFrame) -> DataFrame:
