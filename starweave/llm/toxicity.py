@@ -4,7 +4,8 @@ The kernel of two words counts the letter subsequences they share and weighs eac
 by how far it is spread out in either word, so an insult keeps most of its likeness
 when letters are put in or left out.  The Nystrom method stands for a word by its
 kernel with a few landmarks, and a linear SVM separates those.  Three words with the
-highest values, wherever in the text they stand, decide on the text.
+highest values, wherever in the text they stand, decide on the text.  Insults of three
+letters share all their subsequences with longer words, so they are known as they are.
 """
 
 from __future__ import annotations
@@ -25,12 +26,10 @@ from starweave.llm.samples import labelled_texts
 
 SUBSEQUENCE = 4
 DECAY = 0.6
-LANDMARKS = 24
 LANDMARK_LETTERS = (5, 6, 7)  # the sign that begins a word counts as one
 SAMPLE_ROWS = 1500  # labelled texts of each class that a model is fitted on
 SAMPLE_CHARS = 20_000
-MIN_SENTENCES = 4  # of toxic texts by which a landmark must stand out,
-TEXTS_PER_SENTENCE = 75  # and one for so many toxic texts of the sample
+MIN_SENTENCES = 4  # of toxic texts by which an insult must stand out at least
 COMMONER = 3  # times more often than in clean sentences an insult stands in toxic ones
 WORST_WORDS = 3
 CLEAN_TEXTS = 5
@@ -110,6 +109,7 @@ class ToxicityModel:
     landmarks: tuple[str, ...]
     weights: tuple[float, ...]  # per landmark, then the bias
     curve: tuple[float, ...]  # weights of the worst words' values, then the bias
+    short: tuple[str, ...]  # insults of three letters
 
 
 def word_values(words: list[str], landmarks: list[str], weights: np.ndarray) -> np.ndarray:
@@ -129,12 +129,13 @@ def parts_of(word: str) -> set[str]:
     return {word[:n] for n in LANDMARK_LETTERS if len(word) >= n}
 
 
-def choose_landmarks(excess: dict[str, float], most: int, least: float) -> list[str]:
+def choose_landmarks(excess: dict[str, float], least: float) -> list[str]:
     """Beginnings of words that stand out in toxic sentences.
 
     `excess` says how many more toxic sentences have a word than clean ones let
     expect.  One is taken after the other, each counted over the words that
-    have none of the earlier ones; none counts less than `least`.
+    have none of the earlier ones; none counts less than `least`.  A word that
+    stands out by itself gets a landmark of its own if it has none.
     """
     counts: dict[str, float] = defaultdict(float)
     for word, more in excess.items():
@@ -149,7 +150,7 @@ def choose_landmarks(excess: dict[str, float], most: int, least: float) -> list[
             if more < 0:
                 counts[part] += more
     left, chosen = set(excess), []
-    while counts and len(chosen) < most:
+    while counts:
         best = max(counts, key=lambda p: (counts[p], len(p), p))
         if counts[best] < least:
             break
@@ -158,14 +159,25 @@ def choose_landmarks(excess: dict[str, float], most: int, least: float) -> list[
             left.discard(word)
             for part in parts_of(word).intersection(counts):
                 counts[part] -= excess[word]
-    return chosen
+    alone = {word[:max(LANDMARK_LETTERS)] for word in left
+             if excess[word] >= least and len(word) > SUBSEQUENCE}
+    return chosen + sorted(alone.difference(chosen))
+
+
+def chance_sentences(words: int, share: float) -> float:
+    """Sentences that one of `words` words may have by chance in toxic texts only.
+
+    `share` is that of toxic sentences among all.
+    """
+    return max(MIN_SENTENCES, np.log(max(1, words)) / -np.log(min(max(share, 1e-9), 0.9)))
 
 
 def fit(texts: list[str], labels: list[int]) -> ToxicityModel | None:
     """A model from labelled texts, or None if no word tells the classes apart.
 
     Every sentence has its text's label.  Landmarks are beginnings of words that
-    stand out in toxic sentences, and words with one of them that do so the insults.
+    stand out in toxic sentences beyond chance, however many there are, and words with
+    one of them that do so the insults.
     They are told from words of clean sentences, first from a spread of those, then
     also from the ones nearest to insults.
     """
@@ -177,10 +189,11 @@ def fit(texts: list[str], labels: list[int]) -> ToxicityModel | None:
     toxic = sum(sentences.values())
     usual = COMMONER * toxic / max(1, len(sentences) - toxic)
     excess = {w: n[1] - usual * n[0] for w, n in seen.items() if SUBSEQUENCE <= len(w) <= STRETCH}
-    landmarks = choose_landmarks(excess, LANDMARKS,
-                                 max(MIN_SENTENCES, sum(labels) / TEXTS_PER_SENTENCE))
+    least = chance_sentences(len(excess), toxic / max(1, len(sentences)))
+    short = sorted(w for w, more in excess.items() if more >= least and len(w) <= SUBSEQUENCE)
+    landmarks = choose_landmarks(excess, least) or short
     bad = sorted(w for w, more in excess.items() if more > 0 and w.startswith(tuple(landmarks)))
-    good = sorted({w for w in excess if seen[w][0]}.difference(bad))
+    good = sorted({w for w in excess if seen[w][0]}.difference(bad, short))
     if not bad or not good:
         return None
     values, vectors = np.linalg.eigh(shared_subsequences(landmarks, landmarks).astype("f8"))
@@ -196,9 +209,9 @@ def fit(texts: list[str], labels: list[int]) -> ToxicityModel | None:
         if not last:
             nearest = np.argsort(-word_values(good, landmarks, weights), kind="stable")[:4000]
             common = sorted({*common, *(good[i] for i in nearest)})
-    worst = WordValues(landmarks, weights).worst(texts)
+    worst = WordValues(landmarks, weights, short).worst(texts)
     return ToxicityModel(tuple(landmarks), tuple(weights.tolist()),
-                         tuple(fit_curve(worst, np.array(labels)).tolist()))
+                         tuple(fit_curve(worst, np.array(labels)).tolist()), tuple(short))
 
 
 def fit_curve(values: np.ndarray, labels: np.ndarray, steps: int = 50) -> np.ndarray:
@@ -221,8 +234,9 @@ def fit_curve(values: np.ndarray, labels: np.ndarray, steps: int = 50) -> np.nda
 class WordValues:
     """Values of the worst words of texts, with a bounded cache of values by word."""
 
-    def __init__(self, landmarks: Iterable[str], weights: Iterable[float]):
+    def __init__(self, landmarks: Iterable[str], weights: Iterable[float], short: Iterable[str]):
         self.landmarks, self.weights = list(landmarks), np.array(list(weights))
+        self.short = set(short)
         self.known: dict[str, float] = {}
 
     def worst(self, texts: list[str | None]) -> np.ndarray:
@@ -235,6 +249,7 @@ class WordValues:
                 self.known.clear()
                 new = list(set().union(*words))
             self.known.update(zip(new, word_values(new, self.landmarks, self.weights).tolist()))
+            self.known.update((w, 1.0) for w in new if letters_of(w) in self.short)
             for row, own in enumerate(words, at):
                 top = nlargest(WORST_WORDS, map(self.known.__getitem__, own))
                 found[row, :len(top)] = top
@@ -243,7 +258,7 @@ class WordValues:
 
 @lru_cache(maxsize=1)
 def _values(model: ToxicityModel) -> WordValues:
-    return WordValues(model.landmarks, model.weights)
+    return WordValues(model.landmarks, model.weights, model.short)
 
 
 def learn_toxicity(documents: DataFrame, labels: DataFrame, label: str = "toxic",

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import os
+import random
 
 import numpy as np
 import pytest
@@ -50,6 +51,29 @@ def test_no_labels_and_odd_texts(spark, learn, score):
     assert len({r[0] for r in documents.select(score(F.col("text"), model)).collect()}) == 1
 
 
+def test_rare_and_short_insults_are_learned(spark):
+    rng = random.Random(8)
+
+    def word(least: int, most: int) -> str:
+        return "".join(rng.choices("abcdefghijklmnoprstuvwz", k=rng.randint(least, most)))
+
+    # Words and insults are made up for the test; an insult stands in a fortieth of the toxic texts.
+    usual = [word(2, 9) for _ in range(1500)]
+    insults = [word(6, 9) for _ in range(36)] + [word(3, 3) for _ in range(4)]
+    usual = [w for w in usual if w not in insults]
+
+    def text(i: int, toxic: bool) -> str:
+        return " ".join(rng.choices(usual, k=40) + [insults[i % len(insults)]] * toxic)
+
+    rows = [(i, text(i // 2, i % 2 == 1), i % 2) for i in range(1200)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = learn_toxicity(frame.select("doc_id", "text"), frame.select("doc_id", "toxic"))
+    new = spark.createDataFrame([(text(i, i < 80), i < 80) for i in range(400)], "text string, toxic boolean")
+    found = new.select("toxic", (toxicity(F.col("text"), model) >= 0.5).alias("found")).collect()
+    assert sum(r.found for r in found if r.toxic) >= 76
+    assert sum(r.found for r in found if not r.toxic) <= 16
+
+
 def test_subsequence_kernel_equals_brute_force():
     def kernel(s: str, t: str) -> float:
         return sum(0.6 ** (i[-1] - i[0] + 1 + j[-1] - j[0] + 1)
