@@ -157,21 +157,23 @@ def session_funnel(events: DataFrame) -> DataFrame:
 
     A session's level is that of its earliest row (least ts, item, level).
     The upgrade page counts when it comes at or after the session's first play,
-    the submission when it comes at or after that upgrade page.  One pass over the
-    log keeps each session's first play and the distinct times of its upgrade rows,
-    which are rare.
+    the submission when it comes at or after that upgrade page.  Each step is a
+    minimum joined on the session, so no session's rows are gathered in one place.
     """
-    def times(page: str):
-        return F.collect_set(F.when(F.col("page") == page, F.col("ts")))
+    rows = events.where(F.col("sessionId").isNotNull())
 
-    per = events.where(F.col("sessionId").isNotNull()).groupBy("sessionId").agg(
+    def first_after(page: str, steps: DataFrame, before: str, name: str) -> DataFrame:
+        return (rows.where(F.col("page") == page).select("sessionId", "ts")
+                .join(steps.select("sessionId", before), "sessionId")
+                .where(F.col("ts") >= F.col(before))
+                .groupBy("sessionId").agg(F.min("ts").alias(name)))
+
+    per = rows.groupBy("sessionId").agg(
         F.min(F.struct("ts", "itemInSession", "level"))["level"].alias("level"),
-        F.min(F.when(F.col("page") == "NextSong", F.col("ts"))).alias("first_play"),
-        times("Upgrade").alias("__ups"), times("Submit Upgrade").alias("__subs"))
-    funnel = (per.withColumn("first_upgrade", F.array_min(
-                  F.filter("__ups", lambda t: t >= F.col("first_play"))))
-              .withColumn("__done", F.array_min(
-                  F.filter("__subs", lambda t: t >= F.col("first_upgrade")))))
+        F.min(F.when(F.col("page") == "NextSong", F.col("ts"))).alias("first_play"))
+    upgrades = first_after("Upgrade", per, "first_play", "first_upgrade")
+    done = first_after("Submit Upgrade", upgrades, "first_upgrade", "__done")
+    funnel = per.join(upgrades, "sessionId", "left").join(done, "sessionId", "left")
     counted = funnel.groupBy("level").agg(
         F.count(F.lit(1)).alias("sessions"), F.count("first_play").alias("with_play"),
         F.count("first_upgrade").alias("with_upgrade_page"),

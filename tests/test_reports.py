@@ -184,3 +184,14 @@ def test_report_matches_statement(spark, folder, run, sql):
     if not os.path.isdir(root):
         pytest.skip(f"no {folder} tables")
     assert_same_bag(run(spark, root), duck(root), sql)
+
+
+def test_session_funnel_gathers_no_times_of_a_session(spark):
+    from starweave.plans.activity import session_funnel
+    rows = [(1, t, t, "free", page) for t, page in enumerate(
+        ["Upgrade", "NextSong", "Submit Upgrade", "Upgrade", "Submit Upgrade"])]
+    rows += [(2, 1, 1, "free", "Upgrade"), (2, 2, 2, "free", "NextSong")]
+    funnel = session_funnel(spark.createDataFrame(
+        rows, "sessionId long, ts long, itemInSession int, level string, page string"))
+    assert [tuple(r)[:5] for r in funnel.collect()] == [("free", 2, 2, 1, 1)]
+    assert "collect_" not in funnel._jdf.queryExecution().toString()
