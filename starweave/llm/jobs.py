@@ -15,6 +15,8 @@ from starweave.llm.packing import pack, token_pieces
 from starweave.llm.page_text import main_texts
 from starweave.llm.quality_model import learn_quality, quality
 from starweave.llm.quality_rules import learn_bands, quality_profile
+from starweave.llm.resampling import resample
+from starweave.llm.source_audit import source_audit
 from starweave.llm.token_counts import token_count
 from starweave.llm.toxicity import learn_toxicity, toxicity
 from starweave.llm.vector_search import top_products, usable
@@ -129,3 +131,13 @@ def run_page_text(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every web page and its length in characters."""
     return (main_texts(spark.read.parquet(f"{root}/pages.parquet"))
             .withColumn("n_chars", F.char_length("text").cast("long")))
+
+
+def run_source_audit(spark: SparkSession, root: str) -> DataFrame:
+    """What sets each source apart from the others of its language."""
+    return source_audit(documents(spark, root))
+
+
+def run_resampling(spark: SparkSession, root: str) -> DataFrame:
+    """The tenth of the documents that most resembles the benchmark texts."""
+    return resample(documents(spark, root), spark.read.parquet(f"{root}/benchmark.parquet"))
