@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from starweave.llm.byte_bpe import token_bytes, token_ids
 from starweave.llm.languages import language, learn_references
 from starweave.llm.near_copies import near_copies
+from starweave.llm.near_vectors import near_vectors
 from starweave.llm.packing import pack, token_pieces
 from starweave.llm.page_text import main_texts
 from starweave.llm.quality_model import learn_quality, quality
@@ -141,3 +142,8 @@ def run_source_audit(spark: SparkSession, root: str) -> DataFrame:
 def run_resampling(spark: SparkSession, root: str) -> DataFrame:
     """The tenth of the documents that most resembles the benchmark texts."""
     return resample(documents(spark, root), spark.read.parquet(f"{root}/benchmark.parquet"))
+
+
+def run_near_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector's links with a cosine of 0.9 or more, and its group."""
+    return near_vectors(spark.read.parquet(f"{root}/embeddings.parquet"), least=0.9)
