@@ -9,21 +9,43 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from starweave.llm.byte_bpe import ByteEncoder
 from starweave.llm.pretokens import SPLIT_PATTERN
 from starweave.llm.token_counts import byte_letters
 
 CAPACITY = 1024
 OPEN_SEQUENCES = 8192
 
+# Runs of white space that tiktoken can't split, as its pattern engine keeps a state per character.
+_LONG_SPACE = regex.compile(r"\p{White_Space}{10000,}")
+
+
+class TextEncoder:
+    """Encodes whole texts, however long their runs of white space are."""
+
+    def __init__(self, encoding: tiktoken.Encoding, ranks: dict[bytes, int]):
+        self.encoding, self.spaces = encoding, ByteEncoder(ranks)
+
+    def encode(self, text: str) -> list[int]:
+        ids, at = [], 0
+        for run in _LONG_SPACE.finditer(text):
+            # The last character goes with what follows; the ones before it are one piece.
+            end = run.end() - (run.end() < len(text))
+            ids += self.encoding.encode(text[at:run.start()], allowed_special="all")
+            ids += self.spaces.encode_piece(text[run.start():end].encode("utf-8"))
+            at = end
+        return ids + self.encoding.encode(text[at:], allowed_special="all")
+
 
 @lru_cache(maxsize=1)
-def _encoding(path: str) -> tiktoken.Encoding:
+def text_encoder(path: str) -> TextEncoder:
     """A byte-level BPE vocabulary in JSON form whose ids follow the order of its merges."""
     with open(path, encoding="utf-8") as file:
         vocabulary = json.load(file)
@@ -35,8 +57,8 @@ def _encoding(path: str) -> tiktoken.Encoding:
               for pair in vocabulary["model"]["merges"]]
     if merged != sorted(merged):
         raise ValueError(f"the ids of {path} don't follow its merges")
-    return tiktoken.Encoding("vocabulary", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
-                             special_tokens=added)
+    return TextEncoder(tiktoken.Encoding("vocabulary", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
+                                         special_tokens=added), ranks)
 
 
 def token_pieces(text: Column, tokenizer_file: str, end_id: int,
@@ -49,10 +71,10 @@ def token_pieces(text: Column, tokenizer_file: str, end_id: int,
     """
     @F.pandas_udf("array<struct<start: bigint, ids: binary>>")
     def pieces(texts: pd.Series) -> pd.Series:
-        encoding = _encoding(tokenizer_file)
+        encoder = text_encoder(tokenizer_file)
         found = []
         for value in texts:
-            ids = encoding.encode(value or "", allowed_special="all")
+            ids = encoder.encode(value or "")
             ids.append(end_id)
             packed = np.array(ids, "<u4").tobytes()
             first = len(ids) % capacity or capacity

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from starweave.llm.byte_bpe import ByteEncoder, read_ranks, token_bytes, token_ids
-from starweave.llm.packing import OpenSequences, pack, token_pieces
+from starweave.llm.packing import OpenSequences, text_encoder, pack, token_pieces
 from starweave.llm.pretokens import SPLIT_PATTERN, WordCache
 from starweave.llm.token_counts import token_count
 
@@ -83,6 +83,13 @@ def test_pieces_hold_all_ids(texts):
         assert all(len(f) == 16 for f in found[1:]) and 0 < len(found[0]) <= 16
 
 
+def test_pieces_of_long_white_space():
+    encoder, library = text_encoder(JSON), Tokenizer.from_file(JSON)
+    for text in ("a" + " " * 12_000 + "b", " \n\u3000" * 5_000 + "\nend" + "\t" * 10_001, " " * 10_000):
+        assert encoder.encode(text) == library.encode(text, add_special_tokens=False).ids
+    assert len(encoder.encode("x" + " " * 2_000_000 + "y")) > 2
+
+
 def test_packed_sequences_have_no_gaps_and_little_waste(spark):
     rng = random.Random(5)
     rows = [(i if i % 50 else None, rng.randint(1, 100), zlib.crc32(b"%d" % i), 7) for i in range(3000)]
