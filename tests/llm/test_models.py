@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from starweave.llm.quality_model import (encode_passages, fit, forward, gradients, learn_quality,
                                          quality)
+from starweave.llm.samples import labelled_texts
 from starweave.llm.toxicity import learn_toxicity, shared_subsequences, toxicity
 from starweave.llm.vector_search import top_products, usable
 from tests.conftest import data_root
@@ -137,3 +138,11 @@ def test_usable_vectors(spark):
         [(None,), ([1.0, None],), ([float("nan")],), ([float("-inf")],), ([1.0, 2.0],)],
         "v array<float>")
     assert [r.v for r in frame.where(usable(F.col("v"))).collect()] == [[1.0, 2.0]]
+
+
+def test_samples_are_bounded_and_repeat(spark):
+    documents = spark.range(2000).selectExpr("id % 100 AS doc_id", "concat('text ', id) AS text")
+    labels = spark.range(2000).selectExpr("id % 100 AS doc_id", "CAST(id % 2 AS INT) AS toxic")
+    texts, found = labelled_texts(documents, labels, "toxic", 10, 6)
+    assert len(texts) == 20 and sum(found) == 10 and max(map(len, texts)) == 6
+    assert (texts, found) == labelled_texts(documents.repartition(7), labels.repartition(3), "toxic", 10, 6)
