@@ -26,6 +26,12 @@ def test_each_stage_keeps_what_it_should(spark):
     assert kept == [[0, 1, 2, 2, 5], [0, 1, 2, 2], [0, 1]]
 
 
+def test_a_corpus_without_labels_stays(spark):
+    docs = spark.createDataFrame([(1, PROSE, None), (2, "Short", None), (3, "12", None)],
+                                 "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.with_language(spark, docs, "").collect()} == {1, 2}
+
+
 def test_whole_run(spark, odd):
     pieces = corpus_pipeline.run(spark, odd)
     assert pieces.count() > 0
