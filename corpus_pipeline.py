@@ -18,9 +18,15 @@ from starweave.llm.quality_rules import learn_bands, quality_profile
 
 
 def with_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents written in a language; those that are empty or have no letter go."""
+    """Documents written in a language; those that are empty or have no letter go.
+
+    Without labelled documents to learn from, every document with a letter stays.
+    """
     send_few_rows(spark)
-    found = language(F.col("text"), learn_references(docs))
+    references = learn_references(docs)
+    if not references:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language(F.col("text"), references)
     return docs.where(found["lang_pred"] != UNDETERMINED)
 
 
