@@ -71,10 +71,27 @@ def daily_presence(records: DataFrame, first: str, last: str) -> DataFrame:
                     F.weekofyear(day).alias("WeekOfYear"), "arrivals", "departures", "present"))
 
 
+def admission_limit() -> Column:
+    """The date that a record's traveller is admitted until; NULL if there is none."""
+    text = F.col("dtaddto")
+    return F.when(text.rlike(r"\A[0-9]{8}\z"), F.try_to_date(text, "MMddyyyy"))
+
+
+def overstays_by_month(records: DataFrame) -> DataFrame:
+    """Per month of the admission limit and visa type: who left by then, later or not yet."""
+    rows = records.select("visatype", admission_limit().alias("until"),
+                          sas_days_to_date("depdate").alias("left")).where("until IS NOT NULL")
+    late = F.col("left") > F.col("until")
+    return rows.groupBy(F.year("until").alias("limit_year"), F.month("until").alias("limit_month"),
+                        "visatype").agg(
+        F.count(F.lit(1)).alias("due"), F.count_if(F.col("left") <= F.col("until")).alias("in_time"),
+        F.count_if(late).alias("late"), F.count_if(F.col("left").isNull()).alias("not_departed"),
+        F.avg(F.when(late, F.date_diff("left", "until"))).alias("mean_days_late"))
+
+
 def overstays_by_visa(records: DataFrame) -> DataFrame:
     """Per visa type: who left by the date they were admitted until, later or not yet."""
-    text = F.col("dtaddto")
-    limit = F.when(text.rlike(r"\A[0-9]{8}\z"), F.try_to_date(text, "MMddyyyy"))
+    text, limit = F.col("dtaddto"), admission_limit()
     rows = records.select("visatype", (text == ADMITTED_FOR_STATUS).alias("free"),
                           limit.alias("until"), sas_days_to_date("depdate").alias("left"))
     late = F.col("left") > F.col("until")
@@ -105,8 +122,24 @@ def run_overstays_by_visa(spark: SparkSession, root: str) -> DataFrame:
     return overstays_by_visa(read_table(spark, root, "arrival_records"))
 
 
+def run_overstays_by_month(spark: SparkSession, root: str) -> DataFrame:
+    sw_session.configure(spark)
+    return overstays_by_month(read_table(spark, root, "arrival_records"))
+
+
 # ------------------------------------------------------------------ DuckDB statements of the results
 
+OVERSTAYS_BY_MONTH_SQL = """
+WITH r AS (SELECT visatype, DATE '1960-01-01' + CAST(trunc(depdate) AS INTEGER) AS l,
+                  CASE WHEN regexp_full_match(dtaddto, '[0-9]{8}')
+                       THEN CAST(try_strptime(dtaddto, '%m%d%Y') AS DATE) END AS u
+           FROM arrival_records)
+SELECT CAST(year(u) AS INTEGER) AS limit_year, CAST(month(u) AS INTEGER) AS limit_month, visatype,
+       count(*) AS due, count(*) FILTER (WHERE l <= u) AS in_time, count(*) FILTER (WHERE l > u) AS late,
+       count(*) FILTER (WHERE l IS NULL) AS not_departed, avg(l - u) FILTER (WHERE l > u) AS mean_days_late
+FROM r WHERE u IS NOT NULL GROUP BY ALL
+"""
+
 DAILY_PRESENCE_SQL = """
 WITH d AS (SELECT CAST(range AS DATE) AS day FROM range(DATE '2016-01-01', DATE '2017-01-01', INTERVAL 1 DAY)),
 r AS (SELECT DATE '1960-01-01' + CAST(trunc(arrdate) AS INTEGER) AS a,
