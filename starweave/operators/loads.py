@@ -69,6 +69,14 @@ def read_csv_quoted(spark: SparkSession, path: str, schema: StructType | str) ->
             .option("encoding", "UTF-8").csv(path))
 
 
+def read_stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet table under ``path``, or an empty one if nothing is stored yet."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    exists = target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+    return (spark.read.schema(schema).parquet(path) if exists
+            else spark.createDataFrame([], schema))
+
+
 def write_parquet(df: DataFrame, path: str) -> None:
     """Replace the Parquet table at ``path``."""
     df.write.mode("overwrite").parquet(path)

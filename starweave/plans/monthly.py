@@ -27,14 +27,6 @@ def log_month() -> Column:
     return F.regexp_extract("log_file", r"(\d{4}-\d{2})-\d{2}-events\.json$", 1)
 
 
-def stored_parts(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The table stored under `path`, or an empty one if nothing is stored yet."""
-    target = spark._jvm.org.apache.hadoop.fs.Path(path)
-    exists = target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
-    return (spark.read.schema(schema).parquet(path) if exists
-            else spark.createDataFrame([], schema))
-
-
 # ------------------------------------------------------------------ the warehouse fact with lasting keys
 
 FACT_COLUMNS = ("start_time", "user_id", "level", "song_id", "artist_id", "session_id", "location",
@@ -51,7 +43,7 @@ def load_songplays(spark: SparkSession, events: DataFrame, songs: DataFrame, pat
     older files again: their months are known and stay as they are.  A month is
     written as one folder, so a load that is stopped leaves nothing behind.
     """
-    stored = stored_parts(spark, path, SONGPLAYS)
+    stored = loads.read_stored(spark, path, SONGPLAYS)
     known = [re.search(r"load=(\d+)/log_month=([^/]+)/", file).groups() for file in stored.inputFiles()]
     new = events.withColumn("log_month", log_month()).where(~F.col("log_month").isin([m for _, m in known]))
     months = sorted(r[0] for r in new.select("log_month").distinct().collect())
@@ -72,7 +64,7 @@ def run_stable_songplay_keys(spark: SparkSession, root: str) -> DataFrame:
     months = sorted(r[0] for r in events.select(log_month()).distinct().collect())
     for upto in [*months, *months[-1:]]:
         load_songplays(spark, events.where(log_month() <= upto), songs, path)
-    return stored_parts(spark, path, SONGPLAYS).select("songplay_id", "load", *FACT_COLUMNS)
+    return loads.read_stored(spark, path, SONGPLAYS).select("songplay_id", "load", *FACT_COLUMNS)
 
 
 # ------------------------------------------------------------------ arrivals to date
@@ -115,7 +107,7 @@ def add_arrivals(spark: SparkSession, records: DataFrame, year: int, month: int,
     stay = F.date_diff(sas_days_to_date("depdate"), sas_days_to_date("arrdate"))
     new = (records.select("visatype", F.when(stay >= 0, stay).alias("stay"))
            .groupBy("visatype", "stay").agg(F.count(F.lit(1)).alias("arrivals")))
-    stored = stored_parts(spark, path, STAYS)
+    stored = loads.read_stored(spark, path, STAYS)
     before = F.struct("file_year", "file_month")
     last = stored.where(before < F.struct(F.lit(year), F.lit(month))).agg(F.max(before).alias("m")).select("m.*").first()
     earlier = stored.where((F.col("file_year") == last[0]) & (F.col("file_month") == last[1]))
@@ -133,7 +125,7 @@ def run_arrivals_to_date(spark: SparkSession, root: str) -> DataFrame:
     for year, month in sorted(tuple(r) for r in records.select(*file_month).distinct().collect()):
         one = records.where((file_month[0] == year) & (file_month[1] == month))
         add_arrivals(spark, one, year, month, path)
-    return to_date(stored_parts(spark, path, STAYS)).select(
+    return to_date(loads.read_stored(spark, path, STAYS)).select(
         "file_year", "file_month", "visatype", "arrivals", "departed", "mean_stay", "median_stay", "p90_stay")
 
 

@@ -43,7 +43,7 @@ def read_log_stream(spark: SparkSession, log_root: str, files_per_batch: int = 1
             .json(f"{log_root.rstrip('/')}/{DAILY_FILES}"))
 
 
-def _run(query) -> None:
+def await_end(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -68,7 +68,7 @@ def load_incremental_songplays(spark: SparkSession, log_root: str, staged_songs:
              .outputMode("append")
              .trigger(availableNow=True)
              .start(out))
-    _run(query)
+    await_end(query)
 
 
 # ------------------------------------------------------------------ plays per day and level
@@ -102,7 +102,7 @@ def run_daily_plays(spark: SparkSession, log_root: str, partials: str, checkpoin
              .foreachBatch(write_batch)
              .trigger(availableNow=True)
              .start())
-    _run(query)
+    await_end(query)
 
 
 def daily_plays_result(spark: SparkSession, partials: str) -> DataFrame:
@@ -170,7 +170,7 @@ def run_latest_level_upsert(spark: SparkSession, log_root: str, table_root: str,
 
     query = (stream.writeStream.option("checkpointLocation", checkpoint)
              .foreachBatch(merge_batch).trigger(availableNow=True).start())
-    _run(query)
+    await_end(query)
 
 
 def latest_users(spark: SparkSession, table_root: str) -> DataFrame:

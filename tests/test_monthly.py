@@ -7,6 +7,7 @@ from collections import Counter
 
 import pytest
 
+from starweave.operators.loads import read_stored
 from starweave.plans import monthly, stays
 from starweave.plans.music import read_events, read_songs
 from starweave.plans.warehouse import matched_plays
@@ -30,7 +31,7 @@ def test_adding_a_month_again_changes_nothing(spark, tmp_path):
     second = spark.createDataFrame([("A", 1.0, 10.0), ("B", 2.0, 2.0)], schema)
     for records, month in ((first, 11), (second, 12), (second, 12)):
         monthly.add_arrivals(spark, records, 2015, month, str(tmp_path))
-    found = monthly.to_date(monthly.stored_parts(spark, str(tmp_path), monthly.STAYS)).collect()
+    found = monthly.to_date(read_stored(spark, str(tmp_path), monthly.STAYS)).collect()
     assert {tuple(r)[1:] for r in found} == {
         (11, "A", 2, 1, 2.0, 2, 2), (11, None, 1, 0, None, None, None),
         (12, "A", 3, 2, 5.5, 2, 9), (12, "B", 1, 1, 0.0, 0, 0), (12, None, 1, 0, None, None, None)}
@@ -48,7 +49,7 @@ def test_keys_last_over_loads(spark, folder, tmp_path):
 
     months = sorted(r[0] for r in events.select(monthly.log_month()).distinct().collect())
     monthly.load_songplays(spark, events.where(monthly.log_month() == months[0]), songs, str(tmp_path))
-    before = {tuple(r) for r in monthly.stored_parts(spark, str(tmp_path), monthly.SONGPLAYS).collect()}
+    before = {tuple(r) for r in read_stored(spark, str(tmp_path), monthly.SONGPLAYS).collect()}
     monthly.load_songplays(spark, events, songs, str(tmp_path))
-    after = {tuple(r) for r in monthly.stored_parts(spark, str(tmp_path), monthly.SONGPLAYS).collect()}
+    after = {tuple(r) for r in read_stored(spark, str(tmp_path), monthly.SONGPLAYS).collect()}
     assert before < after and len(after) == len(rows)

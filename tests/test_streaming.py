@@ -8,10 +8,13 @@ import os
 import tempfile
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from starweave.plans import scheduled
+from starweave.sources.json_schema import json_tree_schema, observe_json_tree
 from starweave.streaming import incremental
+from starweave.streaming.late_catalog import LateCatalogFact, load_late_catalog_songplays
 
 DAY_MS = 86_400_000
 START = 1_772_323_200_000  # 2026-03-01 00:00:00 UTC
@@ -111,3 +114,61 @@ def test_latest_level_takes_the_latest_play_whatever_the_file(spark):
     assert got == {1: ("paid", START + DAY_MS + 6 * 60_000),
                    2: ("paid", START + 3 * DAY_MS + 60_000),
                    3: ("free", START + 4 * DAY_MS + 2 * 60_000)}
+
+
+def _write_songs(root: str, name: str, rows: list[tuple]) -> None:
+    """Invented catalog files: (song_id, title, duration) rows of one artist."""
+    os.makedirs(f"{root}/A/B", exist_ok=True)
+    with open(f"{root}/A/B/{name}.json", "w", encoding="utf-8") as f:
+        for song_id, title, duration in rows:
+            f.write(json.dumps({"song_id": song_id, "title": title, "artist_id": "AR", "year": 0,
+                                "num_songs": 1, "artist_name": "Band", "duration": duration}) + "\n")
+
+
+SONGS = {"one": [("S1", "Song A", 200.9), ("S1", "Song A", 200.9)], "two": [("S2", "Song A", 200.1)],
+         "three": [("S3", "Song B", 199.0), ("S1", "Song A", 200.2), ("S4", "Never", 200.0)]}
+
+
+@pytest.mark.parametrize("order", ["0 1 3 4 | one | two three", "one two | 0 1 | 3 three | 4", "0 one | 1 two | 4 | three 3"])
+def test_plays_get_their_song_whenever_its_file_comes(spark, tmp_path, order):
+    logs, songs, fact, progress = (str(tmp_path / n) for n in ("logs", "songs", "fact", "progress"))
+    for group in [*order.split("|"), "", ""]:
+        for name in group.split():
+            if name in SONGS:
+                _write_songs(songs, name, SONGS[name])
+            else:
+                _write_day(logs, int(name), DAYS[int(name)] + DAYS[int(name)][:1], int(name))
+        load_late_catalog_songplays(spark, logs, songs, fact, progress, files_per_batch=1)
+    events = spark.read.schema(incremental.EVENTS_TEXT_SCHEMA).json(f"{logs}/*/*/*.json")
+    expected = scheduled.scheduled_songplays(scheduled.stage_events(events),
+                                             scheduled.read_staged_songs(spark, songs))
+    assert _bag(LateCatalogFact(spark, fact).songplays()) == _bag(expected)
+
+
+def test_a_batch_that_runs_again_changes_nothing(spark, tmp_path):
+    logs, songs, fact, progress = (str(tmp_path / n) for n in ("logs", "songs", "fact", "progress"))
+    _write_day(logs, 0, DAYS[0], 0)
+    load_late_catalog_songplays(spark, logs, songs, fact, progress)
+    _write_songs(songs, "one", SONGS["one"])
+    load_late_catalog_songplays(spark, logs, songs, fact, progress)
+    before = _bag(LateCatalogFact(spark, fact).songplays())
+    os.remove(f"{progress}/commits/1")
+    for name in os.listdir(f"{progress}/commits"):
+        if name.startswith(".1."):
+            os.remove(f"{progress}/commits/{name}")
+    load_late_catalog_songplays(spark, logs, songs, fact, progress)
+    assert _bag(LateCatalogFact(spark, fact).songplays()) == before
+
+
+def test_schema_of_a_growing_tree(spark, tmp_path):
+    lines = [['{"a": 1, "b": "x", "c": 2.0}', '{"a": 1.5, "b": 2, "A": null}', ""],
+             ['{"a": 3, "d": true, "c": 1e3}', "{}"], ['{"e": [1]}']]
+    store, progress = str(tmp_path / "store"), str(tmp_path / "progress")
+    for i, rows in enumerate([*lines, None]):
+        if rows:
+            (tmp_path / "tree").mkdir(exist_ok=True)
+            (tmp_path / "tree" / f"{i}.json").write_text("\n".join(rows), encoding="utf-8")
+        observe_json_tree(spark, f"{tmp_path}/tree/*.json", store, progress)
+    assert _bag(json_tree_schema(spark, store)) == Counter([
+        ("a", "double", 0, 1, 2, 2), ("b", "string", 1, 0, 1, 3), ("c", "bigint", 0, 0, 2, 3),
+        ("d", "string", 1, 0, 0, 4), ("e", "string", 1, 0, 0, 4)])
