@@ -26,6 +26,7 @@ from starweave.operators.clean import column_name_report, null_outside_domain, r
 from starweave.operators.quality import (check_not_empty, duplicate_profile, foreign_key_report,
                                          foreign_key_reports, raise_on_failure)
 from starweave.operators.reshape import pivot_max, pivot_values
+from starweave.plans.ports import PORT_BLOCK, port_dimension
 from starweave.sources.files import numbered_lines, scan_delimited, scan_parquet
 from starweave.sources.tables import read_table
 
@@ -50,10 +51,6 @@ def _override_pairs(overrides: DataFrame, which: str) -> DataFrame:
 
 # ------------------------------------------------------------------ code lists
 
-# The value-label block that lists ports of entry (quoted text codes).
-PORT_BLOCK = "$i94prtl"
-
-
 def value_label_lines(lines: DataFrame, block: str) -> DataFrame:
     """The lines of one value-label block, as (line_no, line).
 
@@ -579,8 +576,8 @@ def read_raw_files(spark: SparkSession, paths: Mapping[str, str]) -> dict[str, D
 
 
 def run_arrivals_load(spark: SparkSession, paths: Mapping[str, str], out: str) -> DataFrame:
-    """Build the star, write its four tables and the sources' profile under ``out``
-    (replacing them), then check: every table has rows and every fact state is
+    """Build the star, write its four tables, the ports and the sources' profile under
+    ``out`` (replacing them), then check: every table has rows and every fact state is
     in the state dimension.  Raises after the checks if either fails; returns
     ``(table_name, row_count)`` per written table."""
     sw_session.configure(spark)
@@ -589,6 +586,8 @@ def run_arrivals_load(spark: SparkSession, paths: Mapping[str, str], out: str) -
     star = Star(raw)
     for name, df in star.tables().items():
         loads.write_parquet(df, f"{out}/{name}")
+    loads.write_parquet(port_dimension(raw["arrival_records"], raw["label_lines"], raw["airport_codes"]),
+                        f"{out}/port")
     written = {name: scan_parquet(spark, f"{out}/{name}") for name in STAR_TABLES}
     raise_on_failure(check_not_empty(written), "arrivals tables")
     state_ref = foreign_key_report(written["immigration"], "State", written["us_state"], "Code",

@@ -128,13 +128,15 @@ def stage_songs(songs: DataFrame, rounded: bool = False) -> DataFrame:
 
 # ------------------------------------------------------------------ star tables
 
-def scheduled_songplays(staged_events: DataFrame, staged_songs: DataFrame) -> DataFrame:
+def scheduled_songplays(staged_events: DataFrame, staged_songs: DataFrame,
+                        rounded: bool = False) -> DataFrame:
     """Every play, with catalog ids where title, artist name and whole-second
-    length all match; k matches give k rows, none gives one row with NULL ids."""
+    length all match; k matches give k rows, none gives one row with NULL ids.
+    ``rounded`` tells how the catalog was staged, so lengths are treated alike."""
     p = plays(staged_events).select(
         "sessionid", "userid", "level", "location", "useragent", "song", "artist",
         epoch_ms_to_second("ts").alias("start_time"),
-        whole_decimal("length").alias("__len"))
+        whole_decimal("length", rounded).alias("__len"))
     catalog = staged_songs.select(
         F.col("song_id").alias("__song_id"), F.col("title").alias("__title"),
         F.col("artist_id").alias("__artist_id"), F.col("artist_name").alias("__artist_name"),
@@ -379,17 +381,20 @@ def read_staged_events(spark: SparkSession, log_prefix: str,
     return stage_events(text)
 
 
-def read_staged_songs(spark: SparkSession, song_prefix: str) -> DataFrame:
+def read_staged_songs(spark: SparkSession, song_prefix: str, rounded: bool = False) -> DataFrame:
     text = (spark.read.schema(", ".join(f"`{k}` string" for k in SONG_KEYS))
             .option("recursiveFileLookup", True).json(song_prefix))
-    return stage_songs(text)
+    return stage_songs(text, rounded)
 
 
 def run_scheduled_load(spark: SparkSession, log_prefix: str, song_prefix: str,
                        database: str, location: str,
-                       run_dates: Sequence[dt.date | str] | None = None) -> DataFrame:
+                       run_dates: Sequence[dt.date | str] | None = None,
+                       rounded: bool = False) -> DataFrame:
     """Stage both inputs, append the fact, delete-load four dimensions, check.
 
+    Lengths and coordinates become whole numbers: truncated or, with ``rounded``, rounded.
+
     Tables are created if missing (a rerun keeps the appended fact rows).  The
     time dimension reads the loaded fact.  The report, ``(table_name, row_count,
     failed_checks)``, is stored as the table ``load_report`` before a failed rule
@@ -397,7 +402,7 @@ def run_scheduled_load(spark: SparkSession, log_prefix: str, song_prefix: str,
     """
     sw_session.configure(spark)
     events = read_staged_events(spark, log_prefix, run_dates)
-    songs = read_staged_songs(spark, song_prefix)
+    songs = read_staged_songs(spark, song_prefix, rounded)
 
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
     for spec in STAR_SPECS:
@@ -409,7 +414,7 @@ def run_scheduled_load(spark: SparkSession, log_prefix: str, song_prefix: str,
     loads.stage_table(songs, t["staging_songs"], STAGING_SONGS)
     staged_events, staged_songs = spark.table(t["staging_events"]), spark.table(t["staging_songs"])
 
-    loads.load_fact(scheduled_songplays(staged_events, staged_songs), t["songplays"], SONGPLAYS)
+    loads.load_fact(scheduled_songplays(staged_events, staged_songs, rounded), t["songplays"], SONGPLAYS)
     loads.load_dimension(scheduled_users(staged_events), t["users"], USERS)
     loads.load_dimension(scheduled_songs(staged_songs), t["songs"], SONGS)
     loads.load_dimension(scheduled_artists(staged_songs), t["artists"], ARTISTS)

@@ -51,6 +51,14 @@ def scan_json_glob(spark: SparkSession, pattern: str) -> DataFrame:
     return spark.read.json(pattern)
 
 
+def add_absent_columns(df: DataFrame, ddl: str) -> DataFrame:
+    """The frame with a NULL column for each declared one that it lacks, whatever the case
+    of its name: an inferred schema has only the keys that some record holds."""
+    present = {c.lower() for c in df.columns}
+    return df.withColumns({f.name: F.lit(None).cast(f.dataType) for f in StructType.fromDDL(ddl).fields
+                           if f.name.lower() not in present})
+
+
 def all_text_schema(names: Sequence[str]) -> StructType:
     return StructType([StructField(n, StringType(), True) for n in names])
 

@@ -11,7 +11,7 @@ import uuid
 
 import pytest
 
-from starweave.plans import activity, arrivals, keyed, scheduled, warehouse
+from starweave.plans import activity, arrivals, keyed, lake, scheduled, warehouse
 from starweave.sources.files import scan_csv_dir
 
 # A made-up listening event for the tests.
@@ -183,3 +183,32 @@ def test_delimited_lists_and_numbered_lines(spark):
     lines = numbered_lines(spark, f"{root}/labels.txt")
     assert sorted(map(tuple, arrivals.parse_value_labels(lines).collect())) == [("ONE", 1)]
     assert lines.where("line_no = 2").collect()[0]["line"] == "  1 = 'ONE'"
+
+
+def test_lake_job_without_a_key_in_any_song_file(spark, tmp_path):
+    # Made-up records: no song file has coordinates or a location.
+    for folder, name, record in (("songs/A/B", "1", {"song_id": "S", "title": "T", "artist_id": "A", "year": 0,
+                                                     "artist_name": "N", "duration": 1.5, "num_songs": 1}),
+                                 ("logs/2026/03", "2026-03-01-events", {"page": "NextSong", "ts": 1_772_323_200_123,
+                                                                        "song": "T", "artist": "N", "userId": "1"})):
+        (tmp_path / folder).mkdir(parents=True)
+        (tmp_path / folder / f"{name}.json").write_text(json.dumps(record), encoding="utf-8")
+    counts = lake.run_lake_load(spark, f"{tmp_path}/songs/*/*/*.json", f"{tmp_path}/logs/*/*/*.json",
+                                str(tmp_path / "lake"))
+    assert {r.table_name: r.row_count for r in counts.collect()} == dict.fromkeys(
+        ("songs", "artists", "users", "time", "songplays"), 1)
+
+
+def test_rounded_staging_treats_plays_and_songs_alike(spark):
+    events = spark.createDataFrame([("NextSong", "T", "N", 200.7)], "page string, song string, artist string, length double")
+    events = events.selectExpr("*", *[f"CAST(NULL AS STRING) AS {c}" for c in (
+        "auth", "firstName", "gender", "itemInSession", "lastName", "level", "location", "method",
+        "registration", "sessionId", "status", "ts", "userAgent", "userId")])
+    songs = spark.createDataFrame([("S", "A", "N", "T", 200.7)],
+                                  "song_id string, artist_id string, artist_name string, title string, duration double")
+    songs = songs.selectExpr("*", *[f"CAST(NULL AS STRING) AS {c}" for c in (
+        "num_songs", "artist_latitude", "artist_longitude", "artist_location", "year")])
+    for rounded in (False, True):
+        fact = scheduled.scheduled_songplays(scheduled.stage_events(events),
+                                             scheduled.stage_songs(songs, rounded), rounded)
+        assert [r.songid for r in fact.collect()] == ["S"]

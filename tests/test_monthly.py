@@ -6,9 +6,10 @@ import os
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from starweave.operators.loads import read_stored
-from starweave.plans import monthly, stays
+from starweave.plans import event_log, monthly, stays
 from starweave.plans.music import read_events, read_songs
 from starweave.plans.warehouse import matched_plays
 from tests.compare import assert_same_bag
@@ -21,6 +22,7 @@ FOLDERS = ["sf0.001", "odd"]
 def test_reports_match_statements(spark, folder):
     root = os.path.join(data_root(), folder)
     for run, sql in ((monthly.run_arrivals_to_date, monthly.ARRIVALS_TO_DATE_SQL),
+                     (event_log.run_event_log_by_day, event_log.EVENT_LOG_BY_DAY_SQL),
                      (stays.run_overstays_by_month, stays.OVERSTAYS_BY_MONTH_SQL)):
         assert assert_same_bag(run(spark, root), duck(root), sql)
 
@@ -53,3 +55,15 @@ def test_keys_last_over_loads(spark, folder, tmp_path):
     monthly.load_songplays(spark, events, songs, str(tmp_path))
     after = {tuple(r) for r in read_stored(spark, str(tmp_path), monthly.SONGPLAYS).collect()}
     assert before < after and len(after) == len(rows)
+
+
+def test_a_new_file_rewrites_only_its_days(spark, odd, tmp_path):
+    events, path = read_events(spark, odd), str(tmp_path / "log")
+    first, second = (f"log_data/2026/{d}-events.json" for d in ("03/2026-03-10", "04/2026-04-20"))
+    event_log.add_log_files(spark, events.where(F.col("log_file") == first), path)
+    files = {os.path.join(d, f) for d, _, names in os.walk(path) for f in names if f.startswith("part")}
+    event_log.add_log_files(spark, events.where(F.col("log_file") == second), path)
+    after = {os.path.join(d, f) for d, _, names in os.walk(path) for f in names if f.startswith("part")}
+    assert files < after
+    rows = read_stored(spark, path, event_log.EVENT_LOG).agg(F.sum(F.size("files"))).first()[0]
+    assert rows == events.where(F.col("log_file").isin(first, second)).distinct().count()
