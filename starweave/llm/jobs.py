@@ -103,7 +103,7 @@ def run_vector_search(spark: SparkSession, root: str) -> DataFrame:
     whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024))
     vectors = (spark.read.parquet(f"{root}/embeddings.parquet").where(usable(F.col("embedding")))
                .select(F.col("vec_id").alias("id"), whole.alias("vector")))
-    return top_products(vectors.where(F.col("id") % 100 == 0), vectors, k=10)
+    return top_products(vectors, F.col("id") % 100 == 0, k=10)
 
 
 def scored(spark: SparkSession, root: str, learn: Callable, score: Callable,

@@ -14,7 +14,7 @@ from starweave.llm.quality_model import (encode_passages, fit, forward, gradient
                                          quality)
 from starweave.llm.samples import labelled_texts
 from starweave.llm.toxicity import learn_toxicity, shared_subsequences, toxicity
-from starweave.llm.vector_search import top_products, usable
+from starweave.llm.vector_search import groups_to_search, top_products, usable
 from tests.conftest import data_root
 
 
@@ -110,6 +110,7 @@ def test_gradients_of_the_attention_model():
 def test_top_products_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr("starweave.llm.vector_search.VECTOR_BLOCK", 400)
     monkeypatch.setattr("starweave.llm.vector_search.QUERY_BLOCK", 30)
+    monkeypatch.setattr("starweave.llm.vector_search.GROUP_VECTORS", 150)
     rng = np.random.default_rng(0)
     vectors = np.repeat(rng.integers(-40, 40, (500, 6)), 3, axis=0)  # each three times, so scores tie
     vectors[:600] //= 10
@@ -117,7 +118,7 @@ def test_top_products_equal_brute_force(spark, monkeypatch):
                                                                   (10_000, [1, 2], "x")]
     frame = spark.createDataFrame(rows, "id long, vector array<long>, score string")
     found = {}
-    for r in top_products(frame.where("id % 20 = 0"), frame, 7).collect():
+    for r in top_products(frame, F.expr("id % 20 = 0"), 7).collect():
         found.setdefault(r.query_id, []).append((r["rank"], r.vec_id, r.score))
     assert 10_000 not in found
     for query in range(0, len(vectors), 20):
@@ -129,8 +130,25 @@ def test_top_products_equal_brute_force(spark, monkeypatch):
 
 def test_fewer_candidates_than_asked_for(spark):
     frame = spark.createDataFrame([(1, [1, 2]), (2, [3, 4])], "id long, vector array<long>")
-    assert [tuple(r) for r in top_products(frame.where("id = 1"), frame, 5).collect()] == [(1, 1, 2, 11)]
-    assert top_products(frame.limit(0), frame, 5).count() == 0
+    assert [tuple(r) for r in top_products(frame, F.col("id") == 1, 5).collect()] == [(1, 1, 2, 11)]
+    assert top_products(frame, F.lit(False), 5).count() == 0
+    assert top_products(frame.where("id > 2"), F.lit(True), 5).count() == 0
+
+
+def test_rows_that_share_an_id_are_searched_on_their_own(spark):
+    frame = spark.createDataFrame([(1, [1, 0]), (1, [0, 2]), (2, [3, 5])], "id long, vector array<long>")
+    found = sorted(tuple(r) for r in top_products(frame, F.col("id") == 1, 5).collect())
+    assert found == [(1, 1, 2, 3), (1, 1, 2, 10), (1, 2, 1, 0), (1, 2, 1, 0)]
+
+
+def test_queries_go_only_to_groups_that_can_hold_a_better_vector(spark):
+    """Groups of radius 5, of which the last is empty."""
+    centers = {2: np.array([[100.0, 0], [0, 100], [-100, 0], [50, 50]])}
+    radii = {2: np.array([5.0, 5, 5, -1])}
+    queries = spark.createDataFrame([([10, 1], 0, 900.0), ([10, 1], 0, 100.0), ([1, 9], 1, float("-inf"))],
+                                    "vector array<long>, own int, least double")
+    found = queries.select(groups_to_search(*[F.col(c) for c in queries.columns], centers, radii).alias("g"))
+    assert [r.g for r in found.collect()] == [[], [1], [0, 2]]
 
 
 def test_usable_vectors(spark):
