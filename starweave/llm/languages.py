@@ -16,33 +16,34 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 UNDETERMINED = "und"
-SAMPLE_TEXTS = 48  # labelled texts per language
-SAMPLE_CHARS = 600  # that each of them gives to the reference
-LONG_ENOUGH = 100  # characters; shorter texts are used where a language lacks longer ones
+SAMPLE_PASSAGES = 48  # of labelled texts per language
+PASSAGE_CHARS = 600
+LONG_ENOUGH = 100  # characters; shorter passages are used where a language lacks longer ones
 STRETCH = 2048  # letters that are parsed on their own, so that long texts run in parallel
 BLOCK_CHARS = 4_000_000  # of texts that are parsed together
 
 
 def learn_references(documents: DataFrame, text: str = "text", lang: str = "lang",
-                     texts: int = SAMPLE_TEXTS, chars: int = SAMPLE_CHARS) -> dict[str, str]:
+                     passages: int = SAMPLE_PASSAGES, chars: int = PASSAGE_CHARS) -> dict[str, str]:
     """Reference text per language, from rows whose language is known.
 
-    At most `texts` different texts of a language are used, long ones first and then
-    those with the lowest hash, and at most `chars` characters of each.
+    Texts are cut into passages of `chars` characters, and `passages` different ones of a
+    language are used, wherever they stand: long ones first, then those with the lowest hash.
     """
-    labelled = documents.select(F.col(lang).alias("lang"), F.col(text).alias("text")).where(
-        F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    cut = F.explode(F.regexp_extract_all(F.col(text), F.lit(f"(?s).{{1,{chars}}}"), F.lit(0)))
+    labelled = (documents.where(F.col(lang).isNotNull()).select(F.col(lang).alias("lang"), cut.alias("text"))
+                .where(F.col("text").rlike(r"\p{L}")))
     order = F.struct(F.length("text") < LONG_ENOUGH, F.xxhash64("text"))
     hashes = labelled.select("lang", order.alias("h")).distinct()
     by_hash = Window.partitionBy("lang").orderBy("h")
-    last = (hashes.withColumn("n", F.row_number().over(by_hash)).where(F.col("n") <= texts)
+    last = (hashes.withColumn("n", F.row_number().over(by_hash)).where(F.col("n") <= passages)
             .groupBy("lang").agg(F.max("h").alias("h")).select("lang", "h.*").collect())
     if not last:
         return {}
     limits = F.create_map(*[x for name, short, h in last
                             for x in (F.lit(name), F.struct(F.lit(short), F.lit(h)))])
     chosen = (labelled.where(order <= limits[F.col("lang")]).groupBy("lang", order.alias("h"))
-              .agg(F.min(F.substring("text", 1, chars)).alias("text")).collect())
+              .agg(F.min("text").alias("text")).collect())
     references: dict[str, list[str]] = {}
     for row in sorted(chosen, key=lambda r: (r.lang, r.h)):
         references.setdefault(row.lang, []).append(row.text)
