@@ -7,8 +7,9 @@ so a lost executor costs at most the work of one stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from starweave import session
 from starweave.llm.jobs import packed_pieces, send_few_rows
@@ -36,6 +37,12 @@ def of_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return docs.where(quality_profile(F.col("text"), learn_bands(docs))["kept"])
 
 
+def hashable(field: StructField) -> Column:
+    """A column for a hash; Spark hashes no maps, so types that hold one go as JSON."""
+    column = F.col("`" + field.name.replace("`", "``") + "`")
+    return F.to_json(F.struct(column)) if "map<" in field.dataType.simpleString() else column
+
+
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies, the one with the smallest doc_id.
 
@@ -43,10 +50,13 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     judged separately and of equal rows one stays.
     """
     send_few_rows(spark)
-    rows = docs.withColumn("_row", F.struct("doc_id", F.xxhash64(*docs.columns)))
-    groups = near_copies(rows, id_column="_row", shingle_words=4, max_bits=4)
-    first = groups.where(F.col("_row") == F.col("component_id")).select("_row").distinct()
-    return rows.join(first, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")
+    row = "_row"
+    while row in map(str.lower, docs.columns):
+        row = f"_{row}"
+    rows = docs.withColumn(row, F.struct("doc_id", F.xxhash64(*map(hashable, docs.schema))))
+    groups = near_copies(rows.select(row, "text"), id_column=row, shingle_words=4, max_bits=4)
+    first = groups.where(F.col(row) == F.col("component_id")).select(row).distinct()
+    return rows.join(first, row, "left_semi").dropDuplicates([row]).drop(row)
 
 
 def in_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
