@@ -36,3 +36,13 @@ def test_whole_run(spark, odd):
     pieces = corpus_pipeline.run(spark, odd)
     assert pieces.count() > 0
     assert pieces.groupBy("sequence_id").sum("length").where("`sum(length)` > 1024").isEmpty()
+
+
+def test_near_copies_leave_any_columns_as_they_are(spark):
+    """Column names and types that a stage might trip over; the texts are made up."""
+    text = " ".join(f"word{i}" for i in range(60))
+    rows = [(1, text, 7, {"k": 1}, "x"), (2, text, 8, {"k": 2}, "y"), (3, "another text altogether", None, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _row int, tags map<string,int>, `a.b` string")
+    kept = corpus_pipeline.without_near_copies(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(tuple(r) for r in kept.collect()) == [rows[0], rows[2]]
