@@ -238,14 +238,14 @@ def run_keyed_upsert_batch(spark: SparkSession, root: str,
 # ------------------------------------------------------------------ the keyed job
 
 def run_keyed_load(spark: SparkSession, csv_root: str, database: str, location: str,
-                   multi_line: bool = True) -> DataFrame:
+                   multi_line: bool | None = None) -> DataFrame:
     """Read every daily CSV under ``csv_root`` (nested folders), write the play
     extract as quoted CSV, create the namespace and tables if missing, and load
     the three keyed tables from one pass.  Returns ``(table_name, row_count)``.
     A rerun replaces the tables with the same rows.
 
-    Quoted fields may span lines; without any, ``multi_line=False`` lets Spark
-    split large files over several tasks."""
+    Quoted fields may span lines; where none does, large files are split over
+    several tasks.  ``multi_line`` says so beforehand and saves the search."""
     sw_session.configure(spark)
     raw = scan_csv_dir(spark, csv_root, multi_line=multi_line)
     typed = raw.select(

@@ -14,14 +14,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 
+# One CSV field, and a line of whole fields.  Possessive, so that no line is tried twice.
+FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
+WHOLE_LINE = rf"\A{FIELD}(?:,{FIELD})*+\z"
+
+
+def spans_lines(spark: SparkSession, path: str) -> bool:
+    """Whether some line under ``path`` isn't made of whole fields, as where a quoted one goes on."""
+    lines = spark.read.option("recursiveFileLookup", True).text(path)
+    return not lines.where(F.col("value").contains('"') & ~F.col("value").rlike(WHOLE_LINE)).isEmpty()
+
+
 def scan_csv_dir(spark: SparkSession, path: str, schema: StructType | None = None,
-                 multi_line: bool = True) -> DataFrame:
+                 multi_line: bool | None = None) -> DataFrame:
     """Read every CSV file under ``path`` (all nested folders), skipping each header.
 
     Fields are quoted with ``"`` and a doubled quote inside a field is a literal
     quote.  With ``schema`` the columns are typed on read; without it every
-    column is text.  ``multi_line`` accepts quoted fields that span lines.
+    column is text.  ``multi_line`` accepts quoted fields that span lines, but then
+    each file is one task; by default the lines are searched for such fields first, so
+    that large files without them are split.
     """
+    if multi_line is None:
+        multi_line = spans_lines(spark, path)
     reader = (spark.read.option("header", True)
               .option("quote", '"').option("escape", '"')
               .option("multiLine", multi_line)
