@@ -212,3 +212,36 @@ def test_rounded_staging_treats_plays_and_songs_alike(spark):
         fact = scheduled.scheduled_songplays(scheduled.stage_events(events),
                                              scheduled.stage_songs(songs, rounded), rounded)
         assert [r.songid for r in fact.collect()] == ["S"]
+
+
+def _song_rows(spark, count: int):
+    return spark.range(count).selectExpr(
+        "concat('S', id) AS song_id", "1 AS num_songs", "concat('A', id) AS artist_id",
+        "1.5D AS artist_latitude", "2.5D AS artist_longitude", "'Town' AS artist_location",
+        "concat('Band ', id) AS artist_name", "concat('Song ', id) AS title", "9.5D AS duration",
+        "CAST(1990 + id % 3 AS INT) AS year")
+
+
+def _writing_tasks(folder: str) -> set[str]:
+    """Numbers of the tasks that wrote the files under a folder."""
+    return {f.split("-")[1] for _, _, files in os.walk(folder) for f in files if f.startswith("part-")}
+
+
+def test_song_folders_are_dealt_over_tasks(spark):
+    root = tempfile.mkdtemp(prefix="songs-")
+    _song_rows(spark, 40).write.parquet(f"{root}/song_files.parquet")
+    songs = lake.run_lake_songs(spark, root)
+    assert songs.count() == 40
+    written = os.path.commonpath([f.removeprefix("file://") for f in songs.inputFiles()])
+    assert len(_writing_tasks(written)) > 1
+
+
+def test_lake_load_deals_song_folders_over_tasks(spark):
+    root = tempfile.mkdtemp(prefix="lake-")
+    _song_rows(spark, 40).coalesce(1).write.json(f"{root}/song_data/A/B")
+    _json_day(f"{root}/log_data", "2026-03-01", [{**EVENT, "song": "Song 1", "artist": "Band 1"}])
+    report = lake.run_lake_load(spark, f"{root}/song_data/*/*/*.json", f"{root}/log_data/*/*/*.json",
+                                f"{root}/lake")
+    assert {tuple(r) for r in report.collect()} == {("songs", 40), ("artists", 40), ("users", 1),
+                                                    ("time", 1), ("songplays", 1)}
+    assert len(_writing_tasks(f"{root}/lake/songs")) > 1
