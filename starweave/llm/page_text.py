@@ -242,62 +242,47 @@ def main_texts(pages: DataFrame, page_id: str = "page_id", url: str = "url",
                page: str = "html") -> DataFrame:
     """page_id, url and text of every page; NULL or text-free pages have an empty text.
 
-    Every page is parsed once, and what later steps need is stored.  The markup decides
-    on pages whose text all stands in articles or furniture.  Only the others are
-    compared, with the words outside articles on all pages of their host.
+    Every page is compared with all pages of its host by the words outside its article,
+    which are stored first.  Then its blocks meet the runs that it shares.
     """
-    def parse(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def outside(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = []
-            for source in batch["page"]:
-                blocks = page_blocks(source or "")
-                is_open = any(b.place == OPEN for b in blocks)
-                kept = blocks if is_open else [b for b in blocks if b.place != ARTICLE]
-                found.append((None if is_open else own_text("", blocks, set()),
-                              [b.text for b in kept], [b.place for b in kept]))
-            columns = pd.DataFrame(found, columns=["text", "blocks", "places"], index=batch.index)
-            yield pd.concat([batch[["host", "row"]], columns], axis=1)
-
-    def stored_blocks(batch: pd.DataFrame) -> list[list[Block]]:
-        return [[Block(*block) for block in zip(texts, places)]
-                for texts, places in zip(batch["blocks"], batch["places"])]
+            words = [outside_words(page_blocks(source or "")) for source in batch["page"]]
+            yield pd.DataFrame({"host": batch["host"], "words": words})
 
     def sightings(batches: Iterable[pd.DataFrame], most: int | None) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            words = [outside_words(blocks) for blocks in stored_blocks(batch)]
-            yield pd.DataFrame(run_sightings(batch["host"].tolist(), words, most), columns=["run", "name"])
+            found = run_sightings(batch["host"].tolist(), [list(w) for w in batch["words"]], most)
+            yield pd.DataFrame(found, columns=["run", "name"])
 
-    def named(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def parse(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            names = [digest(h, outside_words(b)) for h, b in zip(batch["host"], stored_blocks(batch))]
-            yield batch.assign(name=names)
+            blocks = [page_blocks(source or "") for source in batch["page"]]
+            yield batch[["host", "row"]].assign(
+                name=[digest(h, outside_words(b)) for h, b in zip(batch["host"], blocks)],
+                blocks=[[b.text for b in x] for x in blocks], places=[[b.place for b in x] for x in blocks])
 
     def judged(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            texts = [own_text(h, blocks, set() if runs is None else set(runs))
-                     for h, blocks, runs in zip(batch["host"], stored_blocks(batch), batch["runs"])]
+            texts = [own_text(host, [Block(*b) for b in zip(blocks, places)], set() if runs is None else set(runs))
+                     for host, blocks, places, runs in zip(*(batch[c] for c in ("host", "blocks", "places", "runs")))]
             yield batch[["row"]].assign(text=texts)
 
     spark = pages.sparkSession
     host = F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"^(?:[^/?#]*:)?//([^/?#]*)", 1))
     rows = pages.select(host.alias("host"), F.struct(page_id, url).alias("row"), F.col(page).alias("page"))
-    schema = (StructType([*rows.drop("page").schema.fields]).add("text", "string")
-              .add("blocks", ArrayType(StringType())).add("places", ArrayType(IntegerType())))
-    path = session.scratch_path(spark, "page-blocks")
-    rows.mapInPandas(parse, schema).write.parquet(path)
-    parsed = spark.read.schema(schema).parquet(path)
-    marked, unmarked = parsed.where("text IS NOT NULL"), parsed.where("text IS NULL").drop("text")
-    if unmarked.isEmpty():
-        return marked.select("row.*", "text")
+    path = session.scratch_path(spark, "page-words")
+    rows.select("host", "page").mapInPandas(outside, "host string, words array<string>").write.parquet(path)
+    seen = spark.read.schema("host string, words array<string>").parquet(path)
 
     pair = "run binary, name binary"
-    seen = parsed.select("host", "blocks", "places").join(unmarked.select("host").distinct(), "host", "left_semi")
     # Repartitioned after they are grouped, so that Spark can split a frequent key of the other side.
     shared = (seen.mapInPandas(lambda b: sightings(b, RUN_PAGES), pair).distinct()
               .groupBy("run").count().where(F.col("count") >= RUN_PAGES).select("run").repartition("run"))
-    runs = (unmarked.select("host", "blocks", "places").mapInPandas(lambda b: sightings(b, None), pair)
+    runs = (seen.mapInPandas(lambda b: sightings(b, None), pair)
             .join(shared, "run").groupBy("name").agg(F.collect_set("run").alias("runs")).repartition("name"))
-    compared = (unmarked.mapInPandas(named, StructType([*unmarked.schema.fields]).add("name", "binary"))
-                .join(runs, "name", "left").select("host", "row", "blocks", "places", "runs")
-                .mapInPandas(judged, marked.select("row", "text").schema))
-    return marked.select("row", "text").unionByName(compared).select("row.*", "text")
+    parsed = (StructType([*rows.drop("page").schema.fields]).add("name", "binary")
+              .add("blocks", ArrayType(StringType())).add("places", ArrayType(IntegerType())))
+    return (rows.mapInPandas(parse, parsed).join(runs, "name", "left")
+            .select("host", "row", "blocks", "places", "runs")
+            .mapInPandas(judged, StructType([parsed["row"]]).add("text", "string")).select("row.*", "text"))

@@ -10,6 +10,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from starweave.llm import page_text
 from starweave.llm.languages import CrossParser, language, learn_references
 from starweave.llm.page_text import main_texts, own_text, page_blocks
 from starweave.llm.quality_rules import learn_bands, quality_profile
@@ -180,3 +181,11 @@ def test_runs_are_counted_over_all_pages_of_a_large_host(spark):
         assert found == ({i: f"Story {i} is about town {i * 7}." for i in range(2100)}
                          | {3000 + i: f"{notice}\n\n{i}" for i in range(2)}  # on two pages only
                          | {4000 + i: notice for i in range(5)})  # copies of one page
+
+
+def test_pages_with_an_article_are_compared_too(spark, monkeypatch):
+    monkeypatch.setattr(page_text, "own_text", lambda host, blocks, runs: str(len(runs)))
+    notice = " ".join(f"word{i}" for i in range(10))
+    rows = [(i, "http://a.example/", f"<nav>{notice} {i}</nav><article>Text {i}</article>") for i in range(4)]
+    found = page_text.main_texts(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert [r.text for r in found.collect()] == ["3"] * 4  # runs of eight words in the shared ten
