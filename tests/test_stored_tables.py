@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
+from starweave import session as sw_session
+from starweave.operators import loads
 from starweave.operators.loads import TableSpec
 from starweave.plans import arrivals, erasure, ports, refresh, sql_loads
 from starweave.sources.tables import read_table
@@ -51,3 +55,9 @@ def test_ports_by_hand(spark):
     assert {tuple(r) for r in ports.port_dimension(records, lines, airports).collect()} == {
         ("AAA", "NORTH, PORT", "NP", True, 2, "K1", "First"), ("BBB", "NO STATE", None, True, 0, None, None),
         ("CCC", "O''HARE", "IL", True, 0, None, None), ("ZZZ", None, None, False, 0, None, None)}
+
+
+def test_jobs_store_parquet_packed_by_zstd(spark, tmp_path):
+    sw_session.configure(spark)
+    loads.write_parquet(spark.range(3), str(tmp_path / "t"))
+    assert [f for f in os.listdir(tmp_path / "t") if f.endswith(".zstd.parquet")]
