@@ -50,11 +50,16 @@ def pivot_max(category: str, value: str, values: Sequence, name_of=lambda v: str
 
 
 def latest_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str],
-                   values: Sequence[str]) -> DataFrame:
+                   values: Sequence[str], by_range: bool = False) -> DataFrame:
     """One row per key: the values of the row greatest in ``order``, ties broken by
-    the greatest values.  A single ``max(struct)`` aggregate, combined map-side."""
-    best = F.max(F.struct(*[F.col(c).alias(f"__o{i}") for i, c in enumerate(order)],
-                          *[F.col(c) for c in values])).alias("__best")
+    the greatest values.  A single ``max(struct)`` aggregate, combined map-side.
+
+    With ``by_range`` each partition gets a range of keys, ready to be stored so.  Rows
+    are then moved once, but not combined before, which suits keys with few rows each.
+    """
+    if by_range:
+        df = df.repartitionByRange(*key)
+    best = F.max(F.struct(*dict.fromkeys([*order, *values]))).alias("__best")
     return df.groupBy(*key).agg(best).select(*key, *[F.col("__best")[c].alias(c) for c in values])
 
 

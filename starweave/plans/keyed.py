@@ -10,6 +10,7 @@ the key (or a leading part of it) reads few row groups.
 
 from __future__ import annotations
 
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,7 +60,7 @@ def _plays_with_ts(events: DataFrame) -> DataFrame:
     return events.where(F.col("artist") != "")
 
 
-def keyed_sessions(events: DataFrame) -> DataFrame:
+def keyed_sessions(events: DataFrame, by_range: bool = False) -> DataFrame:
     """One row per (session, item): artist, title and 32-bit length of the winning row."""
     rows = _plays_with_ts(events).where(F.col("sessionId").isNotNull()).select(
         F.col("sessionId").alias("session_id"),
@@ -67,10 +68,10 @@ def keyed_sessions(events: DataFrame) -> DataFrame:
         F.col("song").alias("song_title"), F.col("length").cast("float").alias("song_length"))
     return latest_per_key(rows, ["session_id", "item_in_session"],
                           ["ts", "artist", "song_title", "song_length"],
-                          ["artist", "song_title", "song_length"])
+                          ["artist", "song_title", "song_length"], by_range)
 
 
-def keyed_user_sessions(events: DataFrame) -> DataFrame:
+def keyed_user_sessions(events: DataFrame, by_range: bool = False) -> DataFrame:
     """One row per (user, session, item) with the winning row's artist, title and names."""
     rows = _plays_with_ts(events).select(
         F.col("userId").try_cast("int").alias("user_id"),
@@ -81,10 +82,10 @@ def keyed_user_sessions(events: DataFrame) -> DataFrame:
     ).where(F.col("user_id").isNotNull() & F.col("session_id").isNotNull())
     values = ["artist", "song_title", "user_first_name", "user_last_name"]
     return latest_per_key(rows, ["user_id", "session_id", "item_in_session"],
-                          ["ts", *values], values)
+                          ["ts", *values], values, by_range)
 
 
-def keyed_song_listeners(events: DataFrame) -> DataFrame:
+def keyed_song_listeners(events: DataFrame, by_range: bool = False) -> DataFrame:
     """One row per (title, user): repeat plays and same-titled songs merge."""
     rows = _plays_with_ts(events).select(
         F.col("song").alias("song_title"), F.col("userId").try_cast("int").alias("user_id"),
@@ -92,7 +93,7 @@ def keyed_song_listeners(events: DataFrame) -> DataFrame:
         F.col("lastName").alias("user_last_name")
     ).where(F.col("user_id").isNotNull() & F.col("song_title").isNotNull())
     values = ["user_first_name", "user_last_name"]
-    return latest_per_key(rows, ["song_title", "user_id"], ["ts", *values], values)
+    return latest_per_key(rows, ["song_title", "user_id"], ["ts", *values], values, by_range)
 
 
 BUILDERS = {
@@ -240,7 +241,7 @@ def run_keyed_upsert_batch(spark: SparkSession, root: str,
 def run_keyed_load(spark: SparkSession, csv_root: str, database: str, location: str,
                    multi_line: bool | None = None) -> DataFrame:
     """Read every daily CSV under ``csv_root`` (nested folders), write the play
-    extract as quoted CSV, create the namespace and tables if missing, and load
+    extract as compressed, quoted CSV, create the namespace and tables if missing, and load
     the three keyed tables from one pass.  Returns ``(table_name, row_count)``.
     A rerun replaces the tables with the same rows.
 
@@ -263,14 +264,12 @@ def run_keyed_load(spark: SparkSession, csv_root: str, database: str, location:
 
     def write(name: str, table: DataFrame) -> None:
         if name == "play_extract":
-            loads.write_csv_quoted(table, f"{location}/{name}")
+            loads.write_csv_quoted(table, f"{location}/{name}", compression="gzip")
             return
         partition, clustering = LAYOUT[name]
-        ordered = (table.repartitionByRange(*partition, *clustering)
-                   .sortWithinPartitions(*partition, *clustering))
-        loads.load_table(ordered, f"`{database}`.`{name}`", specs[name], "delete-load")
+        loads.load_table(table.sortWithinPartitions(*partition, *clustering), f"`{database}`.`{name}`", specs[name], "delete-load")
 
-    targets = {"play_extract": keyed_play_extract, **{name: BUILDERS[name] for name in specs}}
+    targets = {"play_extract": keyed_play_extract, **{name: partial(BUILDERS[name], by_range=True) for name in specs}}
     loads.load_fanout(_plays_with_ts(typed), f"{location}/plays", targets, write)
     return loads.count_report(spark, {n: spark.table(f"`{database}`.`{n}`") for n in specs})
 

@@ -18,7 +18,7 @@ from starweave.operators.clean import column_name_report, normalize_column_name
 from starweave.operators.quality import (DataQualityError, ScalarRule, check_scalar,
                                          constraint_report, foreign_key_report,
                                          raise_on_failure)
-from starweave.operators.reshape import upsert_keyed
+from starweave.operators.reshape import latest_per_key, upsert_keyed
 from starweave.plans import activity, arrivals
 
 
@@ -348,3 +348,11 @@ def test_lookups_with_explicit_keys(spark, sf0001):
     listeners = keyed.run_lookup_song_listeners(spark, sf0001, title)
     assert listeners.count() >= 1 and listeners.columns == ["user_id", "user_first_name",
                                                             "user_last_name"]
+
+
+def test_latest_rows_by_range_move_once(spark):
+    rows = spark.createDataFrame([(k % 7, k, "ab"[k % 2]) for k in range(40)], "k int, t int, v string")
+    by_range = latest_per_key(rows, ["k"], ["t", "v"], ["v"], by_range=True)
+    plan = by_range._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "rangepartitioning" in plan
+    assert sorted(by_range.collect()) == sorted(latest_per_key(rows, ["k"], ["t", "v"], ["v"]).collect())
