@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -80,3 +80,13 @@ def key_identity(df: DataFrame, order: Sequence[Column], levels: Sequence[Column
         F.sequence("__first", last, F.lit(COPY_BLOCK).cast("bigint"))).alias("__from"))
     ids = F.sequence("__from", F.least(F.col("__from") + (COPY_BLOCK - 1), "__last"))
     return blocks.select(*cols, F.explode(ids).alias(name))
+
+
+def row_hash(columns: Iterable[str], start: int = 0) -> Column:
+    """A 64-bit hash of a row, equal for rows that are equal with NULL equal to NULL.
+
+    Another `start` gives an independent hash.  A hash passes over NULLs, so it also takes
+    where they are.
+    """
+    values = [F.col(f"`{c}`") for c in columns]
+    return F.xxhash64(F.lit(start), *[part for v in values for part in (v, v.isNull())])

@@ -29,6 +29,7 @@ def plain_keys(names: list[str], rows: list[tuple]) -> set[tuple[str, ...]]:
 @pytest.mark.parametrize("seed", range(6))
 def test_keys_equal_plain_search(spark, seed, monkeypatch):
     monkeypatch.setattr(key_search, "SETS_AT_ONCE", 3 if seed % 2 else 16)
+    monkeypatch.setattr(key_search, "LARGE", 0 if seed % 3 else 1000)
     rng = random.Random(seed)
     names = ["a", "B", "c.d", "e", "f", "g"]
     top = [rng.choice([2, 3, 6, 40]) for _ in names]
@@ -39,6 +40,14 @@ def test_keys_equal_plain_search(spark, seed, monkeypatch):
     assert set(minimal_keys(table)) == plain_keys(names, rows)
 
 
+def test_whole_table_is_grouped_by_hashes_only(spark):
+    rows = spark.createDataFrame([(1, "a", 1), (2, "a", 2), (3, "b", 2), (3, "b", 2)], "row bigint, c0 string, c1 int")
+    several = key_search.groups_of_several(rows, [1, 2, 3])
+    assert sorted(r["set"] for r in several.collect()) == [1, 2]
+    shuffled = several._jdf.queryExecution().executedPlan().toString().split("Exchange hashpartitioning")[1]
+    assert "partial_min(row" in shuffled and "keys=[set" in shuffled and "keys=[c0" not in shuffled
+
+
 def test_rows_that_differ_only_where_values_are_missing(spark):
     rows = [(1, None), (1, "x"), (2, "y")]
     assert minimal_keys(spark.createDataFrame(rows, "a int, b string")) == []
