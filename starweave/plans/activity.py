@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from starweave import session as sw_session
 from starweave.functions.columns import (epoch_ms_to_timestamp, non_empty,
                                          weekday_from_monday1, whole_decimal)
+from starweave.functions.keys import row_hash
 from starweave.plans.music import plays
 from starweave.sources.tables import read_table
 
@@ -69,12 +70,15 @@ def daily_active_users(events: DataFrame) -> DataFrame:
 def session_play_stats(events: DataFrame) -> DataFrame:
     """Per session: its user, events, plays, listening seconds and time span.
 
-    Exact repeated rows count once.  Deduplication is one aggregation over all
-    columns; the per-session roll-up is a second, map-side combined, so a very
+    Exact repeated rows count once.  Deduplication is one aggregation over the
+    columns in use and 128 bits of hashes of the whole row, so tasks hold no long
+    texts; the per-session roll-up is a second, map-side combined, so a very
     long session does not have to fit in one task as raw rows.
     """
     is_play = F.col("page") == "NextSong"
-    distinct = events.where(F.col("sessionId").isNotNull()).dropDuplicates()
+    distinct = (events.where(F.col("sessionId").isNotNull())
+                .select("sessionId", "userId", "page", "length", "ts", row_hash(events.columns).alias("__row"),
+                        row_hash(events.columns, 1).alias("__row2")).dropDuplicates())
     return (distinct.groupBy(F.col("sessionId").alias("session_id"))
             .agg(F.min(non_empty("userId")).alias("user_id"),
                  F.count(F.lit(1)).alias("events"),

@@ -14,7 +14,7 @@ from starweave.functions.keys import key_identity
 from starweave.operators import loads
 from starweave.operators.loads import TableSpec
 from starweave.operators.quality import constraint_report
-from starweave.plans import arrivals, keyed, lake, matching, scheduled, stays, warehouse
+from starweave.plans import activity, arrivals, keyed, lake, matching, scheduled, stays, warehouse
 from tests.compare import assert_same_bag
 from tests.conftest import data_root, duck
 from tests.test_jobs import EVENT, SONG, _json_day, _song_tree
@@ -195,3 +195,18 @@ def test_session_funnel_gathers_no_times_of_a_session(spark):
         rows, "sessionId long, ts long, itemInSession int, level string, page string"))
     assert [tuple(r)[:5] for r in funnel.collect()] == [("free", 2, 2, 1, 1)]
     assert "collect_" not in funnel._jdf.queryExecution().toString()
+
+
+def test_sessions_are_told_apart_without_long_texts(spark, odd):
+    events = spark.read.parquet(f"{odd}/app_events.parquet")
+    plan = activity.session_play_stats(events)._jdf.queryExecution().executedPlan().toString()
+    assert not any("userAgent" in line for line in plan.splitlines() if "Exchange" in line or "Aggregate" in line)
+
+
+def test_rows_that_differ_only_in_where_a_value_is_missing_are_two_events(spark):
+    # Made-up log rows; the last one repeats the first.
+    rows = [(1, "7", "NextSong", 2.5, 1000, "x", None), (1, "7", "NextSong", 2.5, 1000, None, "x"),
+            (1, "7", "NextSong", 2.5, 1000, "x", None)]
+    events = spark.createDataFrame(rows, "sessionId bigint, userId string, page string, length double, ts bigint, "
+                                         "artist string, song string")
+    assert [tuple(r) for r in activity.session_play_stats(events).collect()] == [(1, "7", 2, 2, 5.0, 0.0)]
