@@ -19,6 +19,19 @@ def file_day() -> Column:
     return F.try_to_date(F.regexp_extract("log_file", r"(\d{4}-\d{2}-\d{2})", 1), "yyyy-MM-dd")
 
 
+def one_row_per_event(rows: DataFrame) -> DataFrame:
+    """Rows of log files with their `day` and number of `copies`, as one row per event.
+
+    Equal rows meet in one task by a few columns that nearly tell events apart, so that the
+    whole rows are moved only once.
+    """
+    key = [*EVENT_KEYS, "event_date"]
+    copies = (rows.repartition("ts", "sessionId", "itemInSession", "userId")
+              .groupBy(*key, "day", "log_file").agg(F.sum("copies").alias("copies")))
+    files = F.array_sort(F.collect_list(F.struct("day", "log_file", "copies"))).alias("files")
+    return copies.groupBy(*key).agg(files).withColumn("log_file", F.col("files")[0]["log_file"])
+
+
 def add_log_files(spark: SparkSession, events: DataFrame, path: str) -> None:
     """Add the rows of new log files to the stored log, and rewrite only the days they belong to.
 
@@ -26,21 +39,16 @@ def add_log_files(spark: SparkSession, events: DataFrame, path: str) -> None:
     earliest day; `files` keeps how often each file holds it, so a file that comes
     again takes the place of its former rows.
     """
-    key = [*EVENT_KEYS, "event_date"]
-    copies = (events.withColumn("event_date", F.to_date(F.timestamp_millis("ts")))
-              .groupBy(*key, "log_file").agg(F.count(F.lit(1)).alias("copies"))
-              .withColumn("day", file_day()))
+    new = events.select(*EVENT_KEYS, F.to_date(F.timestamp_millis("ts")).alias("event_date"),
+                        file_day().alias("day"), "log_file", F.lit(1).cast("bigint").alias("copies"))
     stored = loads.read_stored(spark, path, EVENT_LOG)
     # Days and files of a delivery are few, and equal folders are skipped by their name.
-    days = [r[0] for r in copies.select("event_date").distinct().collect()]
+    days = [r[0] for r in new.select("event_date").distinct().collect()]
     again = F.broadcast(events.select("log_file").distinct())
-    kept = (stored.where(F.col("event_date").isin(days)).select(*key, F.inline("files"))
+    kept = (stored.where(F.col("event_date").isin(days)).select(*EVENT_KEYS, "event_date", F.inline("files"))
             .join(again, "log_file", "left_anti"))
-    files = F.array_sort(F.collect_list(F.struct("day", "log_file", "copies"))).alias("files")
-    merged = (copies.unionByName(kept).groupBy(*key).agg(files)
-              .withColumn("log_file", F.col("files")[0]["log_file"]))
     sw_session.checkpoint_root(spark)
-    (merged.select(*EVENT_KEYS, "log_file", "files", "event_date").checkpoint()
+    (one_row_per_event(new.unionByName(kept)).select(*EVENT_KEYS, "log_file", "files", "event_date").checkpoint()
      .hint("rebalance", "event_date").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("event_date").parquet(path))
 

@@ -67,3 +67,10 @@ def test_a_new_file_rewrites_only_its_days(spark, odd, tmp_path):
     assert files < after
     rows = read_stored(spark, path, event_log.EVENT_LOG).agg(F.sum(F.size("files"))).first()[0]
     assert rows == events.where(F.col("log_file").isin(first, second)).distinct().count()
+
+
+def test_whole_events_are_moved_once(spark, odd):
+    rows = read_events(spark, odd).withColumns({
+        "event_date": F.to_date(F.timestamp_millis("ts")), "day": event_log.file_day(), "copies": F.lit(1)})
+    plan = event_log.one_row_per_event(rows)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
