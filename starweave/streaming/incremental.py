@@ -59,16 +59,24 @@ def load_incremental_songplays(spark: SparkSession, log_root: str, staged_songs:
     taken, batches committed) lives in ``checkpoint``; the Parquet sink's own
     log makes each batch's output appear exactly once, so a stop and restart
     neither loses nor repeats a file's rows.
+
+    The catalog is dealt by what plays are matched by and kept for the run, so a
+    batch moves only its own plays, however many batches there are.
     """
     sw_session.configure(spark)
     events = stage_events(read_log_stream(spark, log_root, files_per_batch))
-    facts = scheduled_songplays(events, staged_songs)
-    query = (facts.writeStream.format("parquet")
-             .option("checkpointLocation", checkpoint)
-             .outputMode("append")
-             .trigger(availableNow=True)
-             .start(out))
-    await_end(query)
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    catalog = (staged_songs.select("song_id", "title", "artist_id", "artist_name", "duration")
+               .repartition(tasks, "title", "artist_name", "duration").persist())
+    try:
+        query = (scheduled_songplays(events, catalog).writeStream.format("parquet")
+                 .option("checkpointLocation", checkpoint)
+                 .outputMode("append")
+                 .trigger(availableNow=True)
+                 .start(out))
+        await_end(query)
+    finally:
+        catalog.unpersist()
 
 
 # ------------------------------------------------------------------ plays per day and level

@@ -84,6 +84,25 @@ def test_incremental_fact_resumes_and_reruns_add_nothing(spark):
     assert got.where(F.col("songid") == "S1").count() == 5  # Song A by Band, 200 s
 
 
+def test_catalog_is_read_once_for_all_batches_of_a_run(spark, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(title):
+        reads.add(1)
+        return title
+
+    songs = spark.createDataFrame([("S1", "A1", "Band", "Song A", 200)],
+                                  "song_id string, artist_id string, artist_name string, title string, "
+                                  "duration int").withColumn("title", counted("title"))
+    for order, day in enumerate(DAYS):
+        _write_day(f"{tmp_path}/logs", day, DAYS[day], order)
+    incremental.load_incremental_songplays(spark, f"{tmp_path}/logs", songs, f"{tmp_path}/fact",
+                                           f"{tmp_path}/progress", files_per_batch=1)
+    assert spark.read.parquet(f"{tmp_path}/fact").where("songid = 'S1'").count() == 5
+    assert reads.value == 1
+
+
 def test_daily_plays_count_late_rows_on_their_day(spark):
     root = tempfile.mkdtemp(prefix="stream-")
     logs, partials, ckpt = f"{root}/logs", f"{root}/partials", f"{root}/ckpt"
