@@ -5,9 +5,9 @@ stored with NULL ids and keeps waiting; when its song arrives, it moves to the m
 plays.  Stored under one folder:
 
 * ``catalog/batch=<n>``: the catalog rows that batch n brought first;
-* ``matched/batch=<n>``: the (play, song) rows that became known in batch n;
-* ``waiting/since=<s>/batch=<n>``: plays without a song.  A batch with new songs stores
-  all that still wait under a new ``since``; only the newest one counts.
+* ``plays/since=<s>/batch=<n>``: the (play, song) rows that became known in batch n, and
+  the plays that it left without a song.  A batch with new songs stores all plays that
+  still wait under a new ``since``; of those without a song only the newest ones count.
 
 Each batch reads only what earlier ones stored and replaces its own folders, so a batch
 that runs again after a stop gives the same result.
@@ -29,16 +29,15 @@ from starweave.streaming.incremental import MAX_FILE_AGE, await_end, read_log_st
 FACT = ("playid", "start_time", "userid", "level", "songid", "artistid", "sessionid", "location",
         "user_agent")
 MATCH = ("song", "artist", "length")
-PLAY = ("playid string, start_time timestamp, userid int, level string, sessionid bigint, "
+PLAY = ("start_time timestamp, userid int, level string, sessionid bigint, "
         "location string, user_agent string, song string, artist string, length decimal(18,0)")
 SONG = "songid string, artistid string, song string, artist string, length decimal(18,0)"
 
 
 def fact_plays(staged_events: DataFrame) -> DataFrame:
-    """Plays with the fact's columns and what they are matched by."""
-    start = epoch_ms_to_second("ts")
+    """Plays with the fact's columns, but for the key made from them, and what they are matched by."""
     return plays(staged_events).select(
-        key_hash(F.col("sessionid"), start).alias("playid"), start.alias("start_time"), "userid",
+        epoch_ms_to_second("ts").alias("start_time"), "userid",
         "level", "sessionid", "location", F.col("useragent").alias("user_agent"), "song", "artist",
         whole_decimal("length").alias("length"))
 
@@ -50,10 +49,13 @@ def catalog_rows(staged_songs: DataFrame) -> DataFrame:
         F.col("duration").alias("length"))
 
 
-def matches(plays: DataFrame, songs: DataFrame) -> DataFrame:
-    """A row per play and song that fit; `first` marks one row of each play."""
+def matches(plays: DataFrame, songs: DataFrame, how: str = "inner") -> DataFrame:
+    """A row per play and song that fit; `first` marks one row of each play.
+
+    With `how` left, a play that no song fits has one row, without `first`.
+    """
     order = Window.partitionBy(*MATCH).orderBy("songid", "artistid")
-    return plays.join(songs.withColumn("first", F.row_number().over(order) == 1), list(MATCH))
+    return plays.join(songs.withColumn("first", F.row_number().over(order) == 1), list(MATCH), how)
 
 
 class LateCatalogFact:
@@ -67,43 +69,44 @@ class LateCatalogFact:
         stored = loads.read_stored(self.spark, f"{self.folder}/{name}", schema)
         return stored if before is None else stored.where(F.col("batch") < before)
 
-    def matched(self, before: int | None = None) -> DataFrame:
-        return self.part("matched", f"{PLAY}, songid string, artistid string, first boolean, batch int", before)
-
-    def waiting(self, before: int | None = None) -> tuple[int, DataFrame]:
-        """The plays that wait for a song, and the batch that last stored all of them."""
-        stored = self.part("waiting", f"{PLAY}, since int, batch int", before)
+    def plays(self, before: int | None = None) -> tuple[int, DataFrame]:
+        """The plays with their songs or none, and the batch that last stored all that wait."""
+        stored = self.part("plays", f"{PLAY}, songid string, artistid string, first boolean, "
+                                    "since int, batch int", before)
         since = stored.agg(F.coalesce(F.max("since"), F.lit(0))).first()[0]
-        return since, stored.where(F.col("since") == since)
+        return since, stored.where(F.col("first").isNotNull() | (F.col("since") == since))
 
     def add(self, batch: DataFrame, number: int) -> None:
         """Store a batch of new plays and catalog rows, given in the columns play and song."""
         batch = batch.persist()
         columns = batch.select("play.*").columns
-        new = batch.where("play IS NOT NULL").select("play.*")
+        left = batch.where("play IS NOT NULL").select("play.*")
         known = self.part("catalog", f"{SONG}, batch int", number).drop("batch")
         path = f"{self.folder}/catalog/batch={number}"
         loads.write_parquet(batch.where("song IS NOT NULL").select("song.*").subtract(known), path)
         fresh = self.spark.read.schema(SONG).parquet(path)
         catalog = known.unionByName(fresh)
 
-        since, waiting = self.waiting(number)
-        found, left = matches(new, catalog), new
+        since, stored = self.plays(number)
+        # New songs that fit plays with another song already: few, so those plays need not move.
+        more = fresh.join(known.select(*MATCH).distinct(), list(MATCH), "left_semi").persist()
         if not fresh.isEmpty():
-            before = self.matched(number).where("first").select(*columns)
-            more = matches(before, fresh).withColumn("first", F.lit(False))
-            found = found.unionByName(matches(waiting.select(*columns), fresh)).unionByName(more)
-            since, left = number, new.unionByName(waiting.select(*columns))
-        loads.write_parquet(found, f"{self.folder}/matched/batch={number}")
-        loads.write_parquet(left.join(catalog.select(*MATCH).distinct(), list(MATCH), "left_anti").select(*columns),
-                            f"{self.folder}/waiting/since={since}/batch={number}")
+            since, left = number, left.unionByName(stored.where("first IS NULL").select(*columns))
+        if catalog.isEmpty():
+            placed = left.selectExpr("*", "string(NULL) songid", "string(NULL) artistid", "boolean(NULL) first")
+        else:
+            placed = matches(left, catalog, "left")
+        if more.count():
+            placed = placed.unionByName(matches(stored.where("first").select(*columns), more)
+                                        .withColumn("first", F.lit(False)))
+        loads.write_parquet(placed, f"{self.folder}/plays/since={since}/batch={number}")
+        more.unpersist()
         batch.unpersist()
 
     def songplays(self) -> DataFrame:
         """Every play, once per song that fits or once with NULL ids."""
-        none = F.lit(None).cast("string")
-        return self.matched().select(*FACT).unionByName(
-            self.waiting()[1].withColumns({"songid": none, "artistid": none}).select(*FACT))
+        key = key_hash(F.col("sessionid"), F.col("start_time"))
+        return self.plays()[1].withColumn("playid", key).select(*FACT)
 
 
 def load_late_catalog_songplays(spark: SparkSession, log_root: str, song_root: str, folder: str,

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from starweave.plans import scheduled
 from starweave.sources.json_schema import json_tree_schema, observe_json_tree
 from starweave.streaming import incremental
-from starweave.streaming.late_catalog import LateCatalogFact, load_late_catalog_songplays
+from starweave.streaming.late_catalog import MATCH, LateCatalogFact, load_late_catalog_songplays, matches
 
 DAY_MS = 86_400_000
 START = 1_772_323_200_000  # 2026-03-01 00:00:00 UTC
@@ -164,6 +164,15 @@ def test_plays_get_their_song_whenever_its_file_comes(spark, tmp_path, order):
     assert _bag(LateCatalogFact(spark, fact).songplays()) == _bag(expected)
 
 
+def test_one_join_places_plays_with_and_without_a_song(spark):
+    names = ", ".join(f"{c} string" for c in MATCH)
+    plays = spark.createDataFrame([(1, "Song A", "Band", "200"), (2, "Song B", "Band", "200")], f"play int, {names}")
+    songs = spark.createDataFrame([("S1", "A1", "Song A", "Band", "200"), ("S2", "A1", "Song A", "Band", "200")],
+                                  f"songid string, artistid string, {names}")
+    placed = matches(plays, songs, "left").select("play", "songid", "first")
+    assert _bag(placed) == Counter([(1, "S1", True), (1, "S2", False), (2, None, None)])
+
+
 def test_a_batch_that_runs_again_changes_nothing(spark, tmp_path):
     logs, songs, fact, progress = (str(tmp_path / n) for n in ("logs", "songs", "fact", "progress"))
     _write_day(logs, 0, DAYS[0], 0)
